@@ -1,0 +1,25 @@
+"""Join helpers that keep broadcast sides bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Metadata sides (file listings, specs, ledger summaries) below this many rows are broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows; scans at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` to a side expected to be small.
+
+    The small side is broadcast only after its row count is checked; beyond ``max_rows`` it is a
+    regular shuffle join, which adaptive execution may still convert or split for skew.
+    """
+    if has_at_most(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
