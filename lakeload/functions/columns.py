@@ -7,7 +7,7 @@ session time zone: windows, stamps and folder dates are all UTC instants.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +47,11 @@ def ts_lit(ts: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def from_micros(value: int) -> datetime:
+    """The aware UTC instant of an epoch-microsecond count (collected rows carry no zone)."""
+    return EPOCH + timedelta(microseconds=int(value))
+
+
 def micros(col: Column | str) -> Column:
     """Epoch microseconds of a timestamp column."""
     return F.unix_micros(F.col(col) if isinstance(col, str) else col)

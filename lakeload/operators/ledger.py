@@ -13,6 +13,7 @@ ledger at a time.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.functions.columns import EPOCH, FAILED, STARTED, SUCCESS, ts_lit, utc
+from lakeload.functions.columns import EPOCH, FAILED, STARTED, SUCCESS, from_micros, ts_lit, utc
 from lakeload.operators.ledger_state import current_batches, current_tasks, next_window_starts
 
 BATCH_SCHEMA = T.StructType(
@@ -107,6 +108,14 @@ class Ledger:
         self.spark = spark or (batch_history.sparkSession if batch_history is not None else SparkSession.active())
         self._batch_history = batch_history
         self._task_history = task_history
+        # Largest ids handed out so far. One process writes a ledger, so after the first read they
+        # are kept here rather than read back for every event.
+        self._max_ids: dict[str, int] = {}
+        # State this writer recorded itself, so it need not read it back.
+        self._last_success_end: dict[str, datetime] = {}
+        self._open: dict[int, tuple[Batch, str | None, str]] = {}
+        self._task_status: dict[int, dict[int, str]] = {}
+        self._schemas: dict[str, str] = {}
 
     @property
     def batches_path(self) -> str:
@@ -139,11 +148,51 @@ class Ledger:
         return self._read(self.tasks_path, TASK_SCHEMA, self._task_history)
 
     def _append(self, rows: DataFrame, path: str, schema: T.StructType) -> None:
+        """Append the rows of a DataFrame (bulk events) with a Spark write."""
         _conform(rows, schema).coalesce(1).write.mode("append").parquet(path)
 
+    def _append_rows(self, rows: list[tuple], path: str, schema: T.StructType) -> None:
+        """Append a few event rows as one small Parquet file.
+
+        Single events are written straight through the Hadoop file system API: the file is
+        written under a hidden name (readers skip names starting with ``.``) and renamed into
+        place, so a reader never sees a partial file and a crash leaves no visible row.
+        """
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        arrow_types = {
+            T.LongType(): pa.int64(),
+            T.StringType(): pa.string(),
+            T.TimestampType(): pa.timestamp("us", tz="UTC"),
+        }
+        columns = list(zip(*rows)) if rows else [[] for _ in schema.fields]
+        table = pa.Table.from_arrays(
+            [pa.array(list(col), arrow_types[f.dataType]) for col, f in zip(columns, schema.fields)],
+            names=[f.name for f in schema.fields],
+        )
+        sink = pa.BufferOutputStream()
+        pq.write_table(table, sink)
+        data = sink.getvalue().to_pybytes()
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        name = f"part-{uuid.uuid4().hex}.parquet"
+        final = jvm.org.apache.hadoop.fs.Path(f"{path}/{name}")
+        temp = jvm.org.apache.hadoop.fs.Path(f"{path}/.{name}.inprogress")
+        fs = final.getFileSystem(conf)
+        out = fs.create(temp, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+        if not fs.rename(temp, final):
+            raise OSError(f"could not publish ledger file {final}")
+
     def _max_id(self, df: DataFrame, column: str) -> int:
-        value = df.agg(F.max(column)).first()[0]
-        return int(value) if value is not None else 0
+        if column not in self._max_ids:
+            value = df.agg(F.max(column)).first()[0]
+            self._max_ids[column] = int(value) if value is not None else 0
+        return self._max_ids[column]
 
     # --- batches -----------------------------------------------------------------------------
 
@@ -153,12 +202,14 @@ class Ledger:
         now: datetime,
         run_by: str,
         batch_desc: str | None = None,
+        first_id: int | None = None,
     ) -> DataFrame:
         """Append a ``STARTED`` row with a new id for each ``batch_name, window_start`` in ``starts``.
 
-        Returns the appended rows, read back from the ledger.
+        Ids continue from the ledger's largest, or from ``first_id`` when given (which must not
+        collide with an id in use). Returns the appended rows, read back from the ledger.
         """
-        base = self._max_id(self.batches(), "batch_id")
+        base = self._max_id(self.batches(), "batch_id") if first_id is None else int(first_id) - 1
         recorded = ts_lit(now)
         # One row per batch name: a short list, ordered once to hand out consecutive ids.
         rows = starts.select(
@@ -173,22 +224,54 @@ class Ledger:
             recorded.alias("recorded_at"),
         )
         self._append(rows, self.batches_path, BATCH_SCHEMA)
-        return (
+        opened = (
             self.spark.read.schema(BATCH_SCHEMA)
             .parquet(self.batches_path)
-            .where((F.col("seq") == 1) & (F.col("batch_id") > base))
+            .where((F.col("seq") == 1) & (F.col("batch_id") > base) & (F.col("recorded_at") == recorded))
         )
+        top = opened.agg(F.max("batch_id")).first()[0]
+        if top is not None:
+            self._max_ids["batch_id"] = max(self._max_ids.get("batch_id", 0), int(top))
+        return opened
 
-    def open_batch(self, batch_name: str, now: datetime, run_by: str, batch_desc: str | None = None) -> Batch:
-        """Open one batch: its window runs from the name's last successful window end to ``now``."""
-        starts = next_window_starts(self.batches()).where(F.col("batch_name") == batch_name)
-        first = starts.first()
-        if first is None:
-            starts = self.spark.createDataFrame([(batch_name,)], "batch_name string").select(
-                "batch_name", ts_lit(EPOCH).alias("window_start")
-            )
-        row = self.open_batches(starts, now=now, run_by=run_by, batch_desc=batch_desc).first()
-        return Batch(int(row.batch_id), row.batch_name, utc(row.window_start), utc(row.window_end))
+    def open_batch(
+        self,
+        batch_name: str,
+        now: datetime,
+        run_by: str,
+        batch_desc: str | None = None,
+        window_start: datetime | None = None,
+        batch_id: int | None = None,
+    ) -> Batch:
+        """Open one batch: its window runs from the name's last successful window end to ``now``.
+
+        ``window_start`` overrides the start, for a first run that should not reach back to the
+        epoch; ``batch_id`` chooses the id (it must not be in use).
+        """
+        now = utc(now)
+        if window_start is None:
+            if batch_name not in self._last_success_end:
+                row = (
+                    next_window_starts(self.batches())
+                    .where(F.col("batch_name") == batch_name)
+                    .select(F.unix_micros("window_start").alias("ws"))
+                    .first()
+                )
+                self._last_success_end[batch_name] = from_micros(row.ws) if row is not None else EPOCH
+            window_start = self._last_success_end[batch_name]
+        window_start = utc(window_start)
+        if batch_id is None:
+            batch_id = self._max_id(self.batches(), "batch_id") + 1
+        self._max_ids["batch_id"] = max(self._max_ids.get("batch_id", 0), int(batch_id))
+        self._append_rows(
+            [(int(batch_id), 1, batch_name, batch_desc, run_by, STARTED, window_start, now, now)],
+            self.batches_path,
+            BATCH_SCHEMA,
+        )
+        batch = Batch(int(batch_id), batch_name, window_start, now)
+        self._open[batch.batch_id] = (batch, batch_desc, run_by)
+        self._task_status[batch.batch_id] = {}
+        return batch
 
     def close_batches(self, outcomes: DataFrame, now: datetime) -> None:
         """Append the closing row (seq 2) of each ``batch_id, status`` in ``outcomes``."""
@@ -211,6 +294,21 @@ class Ledger:
 
         Returns ``(previous_status, status)``. A batch that is already closed keeps its status.
         """
+        if batch_id in self._open:
+            batch, desc, run_by = self._open.pop(batch_id)
+            statuses = self._task_status.pop(batch_id, {})
+            status = SUCCESS if all(s == SUCCESS for s in statuses.values()) else FAILED
+            self._append_rows(
+                [(batch.batch_id, 2, batch.batch_name, desc, run_by, status, batch.window_start, batch.window_end,
+                  utc(now))],
+                self.batches_path,
+                BATCH_SCHEMA,
+            )
+            if status == SUCCESS:
+                known = self._last_success_end.get(batch.batch_name)
+                if known is None or batch.window_end > known:
+                    self._last_success_end[batch.batch_name] = batch.window_end
+            return STARTED, status
         current = current_batches(self.batches()).where(F.col("batch_id") == batch_id).first()
         if current is None:
             raise KeyError(f"batch {batch_id} is not in the ledger")
@@ -225,12 +323,16 @@ class Ledger:
         status = SUCCESS if ok is None or ok else FAILED
         outcome = self.spark.createDataFrame([(batch_id, status)], "batch_id bigint, status string")
         self.close_batches(outcome, now)
+        self._last_success_end.clear()
         return STARTED, status
 
     # --- tasks -------------------------------------------------------------------------------
 
     def next_task_id(self) -> int:
-        return self._max_id(self.tasks(), "task_id") + 1
+        """A new task id; ids are handed out once, so a retried load gets a new task."""
+        task_id = self._max_id(self.tasks(), "task_id") + 1
+        self._max_ids["task_id"] = task_id
+        return task_id
 
     def record_task(
         self,
@@ -249,7 +351,25 @@ class Ledger:
         row = (
             batch.batch_id, seq, task_id, record.source, record.target, record.task_name, status, record.load_type,
             record.source_system, record.source_database, record.key_column, record.target_system,
-            record.target_database, int(source_count), int(target_count), error, None, schema_json,
+            record.target_database, int(source_count), int(target_count), error, utc(now), schema_json,
         )
-        df = self.spark.createDataFrame([row], TASK_SCHEMA).withColumn("recorded_at", ts_lit(now))
-        self._append(df, self.tasks_path, TASK_SCHEMA)
+        self._append_rows([row], self.tasks_path, TASK_SCHEMA)
+        self._task_status.setdefault(batch.batch_id, {})[task_id] = status
+        if status == SUCCESS and schema_json is not None:
+            self._schemas[record.target] = schema_json
+
+    def target_schema_json(self, target: str) -> str | None:
+        """The schema JSON recorded by the latest successful load of ``target``."""
+        if target not in self._schemas:
+            row = (
+                current_tasks(self.tasks())
+                .where((F.col("target") == target) & (F.col("status") == SUCCESS) & F.col("schema_json").isNotNull())
+                .orderBy(F.desc("recorded_at"), F.desc("task_id"))
+                .select("schema_json")
+                .limit(1)
+                .collect()
+            )
+            if not row:
+                return None
+            self._schemas[target] = row[0].schema_json
+        return self._schemas[target]
