@@ -139,10 +139,26 @@ def probe_one(path: str, fmt: str) -> tuple[list[str] | None, list[str] | None]:
     if fmt == "json":
         if not line.strip():
             return [], None
-        return list(json.loads(line).keys()), None
+        record = json.loads(line)
+        return list(record.keys()), [_json_type_name(v) for v in record.values()]
     return None, None
 
 
+def _json_type_name(value) -> str:
+    """The type Spark's JSON reader gives a value; ``null`` says nothing about the column."""
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, int):
+        return "bigint"
+    if isinstance(value, float):
+        return "double"
+    if isinstance(value, str):
+        return "string"
+    return "other:nested"
+
+
 def _probe_batches(fmt: str):
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -197,9 +213,13 @@ def merged_schema(groups: Sequence[FileGroup], declared: T.StructType | None = N
         for name, t in zip(g.names, g.types):
             if name in fixed:
                 continue
+            if t == "null":
+                fields.setdefault(name, None)
+                continue
             dt = spark_type(t) if not t.startswith("other:") else T.StringType()
-            fields[name] = merge_load_types(fields[name], dt, name) if name in fields else dt
-    return T.StructType([T.StructField(n, t, True) for n, t in fields.items()])
+            known = fields.get(name)
+            fields[name] = merge_load_types(known, dt, name) if known is not None else dt
+    return T.StructType([T.StructField(n, t or T.StringType(), True) for n, t in fields.items()])
 
 
 def _check_unique(names: Sequence[str], where: str) -> None:
@@ -242,14 +262,14 @@ def scan_group(spark: SparkSession, fmt: str, group: FileGroup, target: T.Struct
     elif fmt in ("parquet", "orc"):
         raw = T.StructType(
             [
-                T.StructField(c, spark_type(t) if not t.startswith("other:") else T.StringType(), True)
+                T.StructField(c, spark_type(t) if not t.startswith("other:") and t != "null" else T.StringType(), True)
                 for c, t in zip(group.columns, group.types or ["string"] * len(names))
             ]
         )
         reader = spark.read.options(**options)
         if not any(t.startswith("other:") for t in (group.types or ())):
             reader = reader.schema(raw)
-        df = (reader.parquet(*paths) if fmt == "parquet" else reader.orc(*paths)).toDF(*names)
+        df = (reader.parquet(*paths) if fmt == "parquet" else reader.orc(paths)).toDF(*names)
     elif fmt == "json":
         # JSON carries no timestamp or date type, so the target schema drives parsing, in UTC.
         by_name = {f.name: f for f in target.fields}

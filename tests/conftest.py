@@ -6,6 +6,7 @@ The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table sets is given
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -83,6 +84,10 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
