@@ -248,12 +248,23 @@ def csv_options(**overrides) -> dict:
     return opts
 
 
+def glob_escape(path: str) -> str:
+    """Spark treats explicit paths as glob patterns; escape the pattern characters of a real name."""
+    out = []
+    for ch in path:
+        if ch in "[]{}*?\\":
+            out.append("\\" + ch)
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
 def scan_group(spark: SparkSession, fmt: str, group: FileGroup, target: T.StructType, **options) -> DataFrame:
     """Scan one group of same-schema files and conform it to ``target`` (names and types)."""
     fmt = normalize_format(fmt)
     names = group.names
     _check_unique(names, group.paths[0])
-    paths = list(group.paths)
+    paths = [glob_escape(p) for p in group.paths]
     if fmt == "csv":
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(len(names))])
         df = spark.read.options(**csv_options(**options)).schema(schema).csv(paths).toDF(*names)
