@@ -728,9 +728,16 @@ def load_volume_anomaly(
     ``threshold`` and the target has at least ``min_history`` loads to learn from.
     """
     tables = LandingTables(spark, tables_dir)
-    windows = current_batches(tables.batch_log).select("batch_id", "window_start", "window_end")
+    return score_load_volumes(tables.batch_log, tables.task_log, threshold, min_history)
+
+
+def score_load_volumes(
+    batch_log: DataFrame, task_log: DataFrame, threshold: float = 3.5, min_history: int = 4
+) -> DataFrame:
+    """Robust z-score of each successful load's rows per window hour against its target's median."""
+    windows = current_batches(batch_log).select("batch_id", "window_start", "window_end")
     loads = (
-        current_tasks(tables.task_log)
+        current_tasks(task_log)
         .where(F.col("status") == SUCCESS)
         .join(windows, "batch_id")
         .withColumn("target_table", table_name_of("target"))
