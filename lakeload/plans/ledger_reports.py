@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.columns import (
@@ -778,3 +778,70 @@ def score_load_volumes(
         "robust_z",
         ((F.abs("robust_z") > threshold) & (F.col("n_history") >= min_history)).alias("is_anomaly"),
     )
+
+
+# --- target_freshness --------------------------------------------------------------------------
+
+
+def stamp_instant(stamp: Column) -> Column:
+    """The UTC instant of a 14-digit ``yyyyMMddHHmmss`` stamp, whatever the session time zone."""
+    return F.try_make_timestamp(
+        F.substring(stamp, 1, 4).cast("int"),
+        F.substring(stamp, 5, 2).cast("int"),
+        F.substring(stamp, 7, 2).cast("int"),
+        F.substring(stamp, 9, 2).cast("int"),
+        F.substring(stamp, 11, 2).cast("int"),
+        F.substring(stamp, 13, 2).cast("int"),
+        F.lit("UTC"),
+    )
+
+
+def target_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each configured target's published data lags behind what has landed for it.
+
+    Per ``load_specs`` row: the newest stamp among the target's live loads, the newest data file
+    landed for its source, how many data file versions landed at or after that stamp (waiting for
+    the next load), and the lag in hours between the two. A target with no live load has a null
+    stamp and counts every landed file as waiting.
+    """
+    tables = LandingTables(spark, tables_dir)
+    live = live_loads(tables.batch_log, tables.task_log, tables.target_files).groupBy("target_table").agg(
+        F.max("delta_end_dt").alias("latest_stamp")
+    )
+    specs = tables.load_specs.select("container_key", "source_table", "target_table").join(live, "target_table", "left")
+    data = tables.staged_files.where(
+        ~F.col("file_name").startswith("_") & ~F.col("file_name").startswith(".") & (F.col("length") > 0)
+    ).select("container_key", "source_table", "mtime")
+    published = stamp_instant(F.col("latest_stamp"))
+    joined = specs.withColumn("published_at", published).join(data, ["container_key", "source_table"], "left")
+    waiting = F.col("mtime").isNotNull() & (F.col("published_at").isNull() | (F.col("mtime") >= F.col("published_at")))
+    return joined.groupBy("target_table", "source_table", "latest_stamp", "published_at").agg(
+        F.max("mtime").alias("latest_landed"),
+        F.count_if(waiting).cast("bigint").alias("files_waiting"),
+    ).select(
+        "target_table",
+        "source_table",
+        "latest_stamp",
+        "latest_landed",
+        "files_waiting",
+        ((micros("latest_landed") - micros("published_at")).cast("double") / 3.6e9).alias("lag_hours"),
+    )
+
+
+TARGET_FRESHNESS_SQL = f"""
+WITH live AS ({_live_loads_sql("batch_log", "task_log")}),
+  lt AS (SELECT target_table, max(delta_end_dt) AS latest_stamp FROM live GROUP BY 1),
+  sp AS (SELECT s.container_key, s.source_table, s.target_table, lt.latest_stamp,
+                make_timestamptz(CAST(substr(lt.latest_stamp, 1, 4) AS BIGINT), CAST(substr(lt.latest_stamp, 5, 2) AS BIGINT),
+                                 CAST(substr(lt.latest_stamp, 7, 2) AS BIGINT), CAST(substr(lt.latest_stamp, 9, 2) AS BIGINT),
+                                 CAST(substr(lt.latest_stamp, 11, 2) AS BIGINT), CAST(substr(lt.latest_stamp, 13, 2) AS DOUBLE),
+                                 'UTC') AS published_at
+         FROM load_specs s LEFT JOIN lt USING (target_table)),
+  d AS (SELECT container_key, source_table, mtime FROM staged_files
+        WHERE file_name NOT LIKE '\\_%' ESCAPE '\\' AND file_name NOT LIKE '.%' AND length > 0)
+SELECT sp.target_table, sp.source_table, sp.latest_stamp, max(d.mtime) AS latest_landed,
+       count(d.mtime) FILTER (WHERE sp.published_at IS NULL OR d.mtime >= sp.published_at) AS files_waiting,
+       (epoch_us(max(d.mtime)) - epoch_us(sp.published_at)) / 3.6e9 AS lag_hours
+FROM sp LEFT JOIN d USING (container_key, source_table)
+GROUP BY sp.target_table, sp.source_table, sp.latest_stamp, sp.published_at
+"""
