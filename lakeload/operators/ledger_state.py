@@ -195,3 +195,26 @@ def next_window_starts(batch_log: DataFrame) -> DataFrame:
 
 def hours_before(as_of: datetime, hours: int) -> datetime:
     return utc(as_of) - timedelta(hours=hours)
+
+
+def reconcile_with_files(task_log: DataFrame, target_files: DataFrame) -> DataFrame:
+    """Per successful task: claimed source rows against the rows its target partition holds."""
+    loads = target_loads(target_files).select(
+        F.col("target_table"), F.col("curr_batch_id").alias("batch_id"), F.col("n_rows").alias("file_rows"),
+        F.lit(True).alias("has_files"),
+    )
+    return (
+        current_tasks(task_log)
+        .where(F.col("status") == SUCCESS)
+        .withColumn("target_table", table_name_of("target"))
+        .join(loads, ["target_table", "batch_id"], "left")
+        .select(
+            "task_id",
+            "batch_id",
+            "target_table",
+            "source_count",
+            F.col("target_count").alias("ledger_target_count"),
+            F.when(F.col("has_files").isNull(), F.lit(0).cast("bigint")).otherwise(F.col("file_rows")).alias("file_rows"),
+        )
+        .withColumn("matched", F.coalesce(F.col("file_rows") == F.col("source_count"), F.lit(False)))
+    )

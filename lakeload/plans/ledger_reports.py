@@ -39,6 +39,7 @@ from lakeload.operators.ledger_state import (
     live_loads,
     load_states,
     next_window_starts,
+    reconcile_with_files,
     sum_or_null,
     target_loads,
     vacuum_actions,
@@ -163,28 +164,6 @@ def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_with_files(tables.task_log, tables.target_files)
 
 
-def reconcile_with_files(task_log: DataFrame, target_files: DataFrame) -> DataFrame:
-    loads = target_loads(target_files).select(
-        F.col("target_table"), F.col("curr_batch_id").alias("batch_id"), F.col("n_rows").alias("file_rows"),
-        F.lit(True).alias("has_files"),
-    )
-    return (
-        current_tasks(task_log)
-        .where(F.col("status") == SUCCESS)
-        .withColumn("target_table", table_name_of("target"))
-        .join(loads, ["target_table", "batch_id"], "left")
-        .select(
-            "task_id",
-            "batch_id",
-            "target_table",
-            "source_count",
-            F.col("target_count").alias("ledger_target_count"),
-            F.when(F.col("has_files").isNull(), F.lit(0).cast("bigint")).otherwise(F.col("file_rows")).alias("file_rows"),
-        )
-        .withColumn("matched", F.coalesce(F.col("file_rows") == F.col("source_count"), F.lit(False)))
-    )
-
-
 RECONCILE_COUNTS_SQL = f"""
 WITH {_CURRENT},
   f AS (SELECT target_table, curr_batch_id AS batch_id,

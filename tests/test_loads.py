@@ -201,3 +201,22 @@ def test_stream_loads_each_path_once_including_backdated(spark, zone):
     ingest_stream(spark, source, "csv", schema, target, ckpt, D(2024, 1, 9))
     rows = sorted((r.id, r.run_stamp) for r in read_stream_target(spark, target, schema).collect())
     assert rows == [("0", "20240109000000"), ("1", "20240106000000"), ("2", "20240109000000")]
+
+
+def test_reconcile_detects_a_file_removed_after_the_load(spark, zone):
+    from lakeload.operators.maintenance import reconcile_targets
+
+    land(f"{zone}/landing/events/d1/a.csv", "id\n1\n2\n", D(2024, 1, 5))
+    land(f"{zone}/landing/events/d2/b.csv", "id\n3\n", D(2024, 1, 15))
+    ledger = Ledger(f"{zone}/ledger", spark=spark)
+    cfg = events_config(zone)
+    ingest_batch(spark, cfg, ledger, D(2024, 1, 11))
+    ingest_batch(spark, cfg, ledger, D(2024, 1, 21))
+    target = cfg.tables[0].target
+    assert all(r.matched for r in reconcile_targets(spark, [target], ledger).collect())
+    part = f"{target}/delta_end_dt=20240121000000/curr_batch_id=2"
+    for name in os.listdir(part):
+        if name.endswith(".parquet"):
+            os.remove(os.path.join(part, name))
+    got = {r.batch_id: (r.source_count, r.file_rows, r.matched) for r in reconcile_targets(spark, [target], ledger).collect()}
+    assert got == {1: (2, 2, True), 2: (1, 0, False)}
