@@ -13,6 +13,7 @@ ledger at a time.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -116,6 +117,8 @@ class Ledger:
         self._open: dict[int, tuple[Batch, str | None, str]] = {}
         self._task_status: dict[int, dict[int, str]] = {}
         self._schemas: dict[str, str] = {}
+        # Loads of one batch may run on several driver threads; ids and cached state are shared.
+        self._lock = threading.RLock()
 
     @property
     def batches_path(self) -> str:
@@ -330,9 +333,10 @@ class Ledger:
 
     def next_task_id(self) -> int:
         """A new task id; ids are handed out once, so a retried load gets a new task."""
-        task_id = self._max_id(self.tasks(), "task_id") + 1
-        self._max_ids["task_id"] = task_id
-        return task_id
+        with self._lock:
+            task_id = self._max_id(self.tasks(), "task_id") + 1
+            self._max_ids["task_id"] = task_id
+            return task_id
 
     def record_task(
         self,
@@ -354,9 +358,10 @@ class Ledger:
             record.target_database, int(source_count), int(target_count), error, utc(now), schema_json,
         )
         self._append_rows([row], self.tasks_path, TASK_SCHEMA)
-        self._task_status.setdefault(batch.batch_id, {})[task_id] = status
-        if status == SUCCESS and schema_json is not None:
-            self._schemas[record.target] = schema_json
+        with self._lock:
+            self._task_status.setdefault(batch.batch_id, {})[task_id] = status
+            if status == SUCCESS and schema_json is not None:
+                self._schemas[record.target] = schema_json
 
     def target_schema_json(self, target: str) -> str | None:
         """The schema JSON recorded by the latest successful load of ``target``."""

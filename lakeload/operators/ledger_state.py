@@ -218,3 +218,42 @@ def reconcile_with_files(task_log: DataFrame, target_files: DataFrame) -> DataFr
         )
         .withColumn("matched", F.coalesce(F.col("file_rows") == F.col("source_count"), F.lit(False)))
     )
+
+
+def ledger_loads(batch_log: DataFrame, task_log: DataFrame, targets: list[str] | None = None) -> DataFrame:
+    """The loads the ledger itself describes, shaped like a target file listing (one row per load).
+
+    A load written by this library is fully described by its task: the target, the batch (whose
+    window end is the stamp) and the rows measured in the written partition (``target_count``).
+    So which loads are live, and which vacuum may remove, can be decided from the ledger alone,
+    without listing or opening the target's files; storage is touched only for the partitions that
+    are then read or deleted.
+    """
+    windows = current_batches(batch_log).select("batch_id", _utc_stamp(F.col("window_end")).alias("delta_end_dt"))
+    tasks = current_tasks(task_log)
+    if targets is not None:
+        tasks = tasks.where(F.col("target").isin(list(targets)))
+    return tasks.join(windows, "batch_id").select(
+        F.col("target").alias("path"),
+        table_name_of("target").alias("target_table"),
+        "delta_end_dt",
+        F.col("batch_id").alias("curr_batch_id"),
+        F.lit("ledger").alias("file_name"),
+        F.col("target_count").alias("n_rows"),
+        F.lit(0).cast("bigint").alias("length"),
+        F.col("recorded_at").alias("written_at"),
+    )
+
+
+def _utc_stamp(ts: Column) -> Column:
+    """``yyyyMMddHHmmss`` of an instant in UTC, independent of the session time zone."""
+    m = micros(ts)
+    day = F.floor(m / F.lit(86_400_000_000))
+    date = F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int"))
+    secs = F.floor(F.pmod(m, F.lit(86_400_000_000)) / F.lit(1_000_000)).cast("bigint")
+    return F.concat(
+        F.date_format(date, "yyyyMMdd"),
+        F.lpad((secs / 3600).cast("int").cast("string"), 2, "0"),
+        F.lpad(((secs % 3600) / 60).cast("int").cast("string"), 2, "0"),
+        F.lpad((secs % 60).cast("string"), 2, "0"),
+    )

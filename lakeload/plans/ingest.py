@@ -13,6 +13,7 @@ the job raises. A successful batch vacuums loads past their retention.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -30,13 +31,12 @@ from lakeload.functions.columns import (
 )
 from lakeload.functions.types import SchemaConflict
 from lakeload.operators.ledger import Batch, Ledger, TaskRecord
-from lakeload.operators.ledger_state import current_tasks, live_loads
+from lakeload.operators.ledger_state import ledger_loads, live_loads
 from lakeload.operators.maintenance import rollback_batch, vacuum_retention
 from lakeload.operators.schema import evolve_schema, schema_from_json, schema_to_json
 from lakeload.operators.selection import changed_folders, mtime_window_filter
 from lakeload.operators.stamp import stamp_batch
 from lakeload.operators.targets import (
-    list_target_files,
     read_partitions,
     write_append_partitioned,
     write_full_refresh,
@@ -228,6 +228,9 @@ class BatchConfig:
     run_by: str = "lakeload"
     batch_desc: str | None = None
     retention_hours: int = 168
+    # Tables loaded at once. Each load is its own Spark job; running several keeps the cluster busy
+    # when single tables are small, while each large table still uses every executor.
+    max_parallel_tables: int = 4
 
 
 def ingest_batch(
@@ -244,7 +247,12 @@ def ingest_batch(
     """
     now = utc(now).replace(microsecond=0)
     batch = ledger.open_batch(config.batch_name, now=now, run_by=config.run_by, batch_desc=config.batch_desc)
-    outcomes = [ingest_table(spark, loc, batch, ledger, now) for loc in config.tables]
+    workers = max(1, min(config.max_parallel_tables, len(config.tables)))
+    if workers == 1:
+        outcomes = [ingest_table(spark, loc, batch, ledger, now) for loc in config.tables]
+    else:
+        with ThreadPoolExecutor(max_workers=workers, thread_name_prefix="lakeload-load") as pool:
+            outcomes = list(pool.map(lambda loc: ingest_table(spark, loc, batch, ledger, now), config.tables))
     _, status = ledger.settle_batch(batch.batch_id, now)
     stamp = stamp_text(batch.window_end)
     report = spark.createDataFrame(
@@ -299,8 +307,9 @@ def read_target(spark: SparkSession, target: str, ledger: Ledger) -> DataFrame:
     load, so older partitions read null for columns added since. The live batch ids become a
     partition filter: superseded, failed and unfinished loads are never opened.
     """
-    files = list_target_files(spark, target)
-    live = live_loads(ledger.batches(), ledger.tasks(), files).select("curr_batch_id").collect()
+    batches, tasks = ledger.batches(), ledger.tasks()
+    loads = ledger_loads(batches, tasks, [target])
+    live = live_loads(batches, tasks, loads).select("curr_batch_id").collect()
     schema = stored_schema(ledger, target) or T.StructType([])
     return read_partitions(spark, target, schema, [r.curr_batch_id for r in live])
 
