@@ -144,6 +144,40 @@ class Ledger:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
+    def compact(self) -> dict[str, int]:
+        """Merge the ledger's event files into one file per table; returns files merged per table.
+
+        Every event is a small file, so a long-lived ledger should be compacted now and then. The
+        merged file is published before the small files are deleted; a reader in between sees some
+        rows twice, which is harmless because exact repeats count once. Only files this ledger wrote
+        (``part-*.parquet`` in its own folders) are deleted.
+        """
+        merged = {}
+        for path, schema in ((self.batches_path, BATCH_SCHEMA), (self.tasks_path, TASK_SCHEMA)):
+            if not self._exists(path):
+                merged[path.rsplit("/", 1)[-1]] = 0
+                continue
+            jvm = self.spark.sparkContext._jvm
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            old = [st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-")]
+            if len(old) <= 1:
+                merged[path.rsplit("/", 1)[-1]] = len(old)
+                continue
+            rows = self.spark.read.schema(schema).parquet(*[p.toString() for p in old])
+            staging = f"{self.root}/_compacting-{uuid.uuid4().hex}"
+            rows.coalesce(1).write.parquet(staging)
+            staged = jvm.org.apache.hadoop.fs.Path(staging)
+            for st in fs.listStatus(staged):
+                name = st.getPath().getName()
+                if name.startswith("part-"):
+                    fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(f"{path}/compacted-{uuid.uuid4().hex}-{name}"))
+            fs.delete(staged, True)
+            for p in old:
+                fs.delete(p, False)
+            merged[path.rsplit("/", 1)[-1]] = len(old)
+        return merged
+
     def batches(self) -> DataFrame:
         return self._read(self.batches_path, BATCH_SCHEMA, self._batch_history)
 

@@ -220,3 +220,21 @@ def test_reconcile_detects_a_file_removed_after_the_load(spark, zone):
             os.remove(os.path.join(part, name))
     got = {r.batch_id: (r.source_count, r.file_rows, r.matched) for r in reconcile_targets(spark, [target], ledger).collect()}
     assert got == {1: (2, 2, True), 2: (1, 0, False)}
+
+
+def test_compacting_the_ledger_keeps_its_state(spark, zone):
+    from lakeload.operators.ledger_state import current_batches, current_tasks
+
+    land(f"{zone}/landing/events/d/a.csv", "id\n1\n", D(2024, 1, 5))
+    ledger = Ledger(f"{zone}/ledger", spark=spark)
+    cfg = events_config(zone)
+    ingest_batch(spark, cfg, ledger, D(2024, 1, 11))
+    ingest_batch(spark, cfg, ledger, D(2024, 1, 21))
+    before = (sorted(current_batches(ledger.batches()).collect()), sorted(current_tasks(ledger.tasks()).collect()))
+    merged = ledger.compact()
+    assert merged == {"batches": 4, "tasks": 4}
+    assert len([n for n in os.listdir(f"{zone}/ledger/tasks") if n.endswith(".parquet")]) == 1
+    fresh = Ledger(f"{zone}/ledger", spark=spark)
+    after = (sorted(current_batches(fresh.batches()).collect()), sorted(current_tasks(fresh.tasks()).collect()))
+    assert before == after
+    assert ids(read_target(spark, cfg.tables[0].target, fresh)) == ["1"]
