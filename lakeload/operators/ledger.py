@@ -412,3 +412,30 @@ class Ledger:
                 return None
             self._schemas[target] = row[0].schema_json
         return self._schemas[target]
+
+
+def open_batch(ledger: Ledger, name: str, desc: str | None, run_by: str, now: datetime) -> Batch:
+    """Register a run: its window starts at the name's last successful window end (else the epoch)
+    and ends at ``now``."""
+    return ledger.open_batch(name, now=now, run_by=run_by, batch_desc=desc)
+
+
+def upsert_task_status(ledger: Ledger, events: DataFrame) -> DataFrame:
+    """Append task events (rows shaped like the task ledger) and return every task's current row.
+
+    ``STARTED`` events are seq 1 and final events seq 2; the current row per task is the one with
+    the highest seq, so replaying the same events changes nothing.
+    """
+    rows = events.withColumn(
+        "seq", F.when(F.col("status") == STARTED, F.lit(1)).otherwise(F.lit(2)).cast("bigint")
+    )
+    ledger._append(rows, ledger.tasks_path, TASK_SCHEMA)
+    return current_tasks(ledger.tasks())
+
+
+def close_batch(ledger: Ledger, batch_id: int, now: datetime) -> DataFrame:
+    """Settle a batch once; ``batch_id, previous_status, status`` (a closed batch keeps its status)."""
+    previous, status = ledger.settle_batch(batch_id, now)
+    return ledger.spark.createDataFrame(
+        [(int(batch_id), previous, status)], "batch_id bigint, previous_status string, status string"
+    )

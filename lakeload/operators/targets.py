@@ -33,6 +33,16 @@ class LoadResult:
     rows_written: int
 
 
+def source_row_count(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """Count the rows of a load without a second pass over the source.
+
+    Returns the DataFrame to write and an ``Observation`` whose ``rows`` metric the write fills in
+    (0 for an empty write); read ``obs.get["rows"]`` after the action.
+    """
+    obs = Observation()
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
 def _write(df: DataFrame, target: str) -> tuple[int, str, int]:
     """Write a stamped load; returns ``(rows, stamp, batch_id)`` observed during the write."""
     missing = [c for c in PARTITION_COLUMNS if c not in df.columns]

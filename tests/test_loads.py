@@ -238,3 +238,40 @@ def test_compacting_the_ledger_keeps_its_state(spark, zone):
     after = (sorted(current_batches(fresh.batches()).collect()), sorted(current_tasks(fresh.tasks()).collect()))
     assert before == after
     assert ids(read_target(spark, cfg.tables[0].target, fresh)) == ["1"]
+
+
+def test_ledger_functions_open_upsert_close(spark, zone):
+    from lakeload.operators.ledger import close_batch, open_batch, upsert_task_status
+
+    ledger = Ledger(f"{zone}/ledger", spark=spark)
+    first = open_batch(ledger, "nightly", None, "test", D(2024, 1, 2))
+    assert first.window_start == D(1970, 1, 1) and first.window_end == D(2024, 1, 2)
+    schema = (
+        "batch_id bigint, task_id bigint, source string, target string, task_name string, status string, "
+        "load_type string, source_count bigint, target_count bigint, recorded_at timestamp"
+    )
+    # Made-up task events: one task succeeds, one is replayed as STARTED after its final row.
+    events = spark.createDataFrame(
+        [
+            (first.batch_id, 1, "s/a", "t/a", "a", "STARTED", "APPEND", 0, 0, D(2024, 1, 2)),
+            (first.batch_id, 1, "s/a", "t/a", "a", "SUCCESS", "APPEND", 5, 5, D(2024, 1, 2)),
+            (first.batch_id, 1, "s/a", "t/a", "a", "STARTED", "APPEND", 0, 0, D(2024, 1, 2)),
+        ],
+        schema,
+    )
+    current = upsert_task_status(ledger, events).collect()
+    assert [(r.task_id, r.status, r.source_count) for r in current] == [(1, "SUCCESS", 5)]
+    fresh = Ledger(f"{zone}/ledger", spark=spark)
+    assert close_batch(fresh, first.batch_id, D(2024, 1, 2)).first().status == "SUCCESS"
+    assert close_batch(fresh, first.batch_id, D(2024, 1, 2)).first().previous_status == "SUCCESS"
+    second = open_batch(fresh, "nightly", None, "test", D(2024, 1, 3))
+    assert second.window_start == D(2024, 1, 2) and second.batch_id == first.batch_id + 1
+
+
+def test_source_row_count_is_filled_by_the_write(spark, zone):
+    from lakeload.operators.stamp import stamp_batch
+    from lakeload.operators.targets import source_row_count
+
+    df, obs = source_row_count(stamp_batch(spark.range(7), D(2024, 1, 2), 1))
+    df.write.mode("overwrite").parquet(f"{zone}/counted")
+    assert obs.get["rows"] == 7
