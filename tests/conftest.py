@@ -61,7 +61,7 @@ def spark():
 
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{os.environ.get('DUCKDB_TIME_ZONE', 'UTC')}'")
     for name in TABLES:
         path = os.path.join(tables, f"{name}.parquet")
         if os.path.exists(path):
