@@ -275,3 +275,14 @@ def test_source_row_count_is_filled_by_the_write(spark, zone):
     df, obs = source_row_count(stamp_batch(spark.range(7), D(2024, 1, 2), 1))
     df.write.mode("overwrite").parquet(f"{zone}/counted")
     assert obs.get["rows"] == 7
+
+
+def test_stream_refuses_a_csv_whose_header_order_differs(spark, zone):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("v", T.StringType())])
+    source = f"{zone}/landing/events"
+    land(f"{source}/d1/a.csv", "id,v\n1,a\n", D(2024, 1, 5))
+    land(f"{source}/d2/b.csv", "v,id\nb,2\n", D(2024, 1, 6))
+    with pytest.raises(Exception):
+        ingest_stream(spark, source, "csv", schema, f"{zone}/s/t", f"{zone}/s/c", D(2024, 1, 7))
