@@ -134,3 +134,21 @@ def test_merged_schema_declared_types_win():
     assert merged_schema(groups).simpleString() == "struct<a:bigint,b:string>"
     declared = T.StructType([T.StructField("a", T.StringType())])
     assert merged_schema(groups, declared).simpleString() == "struct<a:string,b:string>"
+
+
+def test_result_does_not_depend_on_file_order(spark, folder):
+    from itertools import permutations
+
+    paths = []
+    for i, names in enumerate([("a", "b"), ("B", "a"), ("a", "c"), ("c", "b", "a")]):
+        path = f"{folder}/t/d{i}/f.parquet"
+        os.makedirs(os.path.dirname(path))
+        pq.write_table(pa.table({n: pa.array([f"{n}{i}"]) for n in names}), path)
+        paths.append(path)
+    results = set()
+    for order in list(permutations(paths))[:6]:
+        df = scan_by_format(spark, "parquet", list(order))
+        results.add(tuple(sorted(tuple(r[c] for c in ("a", "b", "c")) for r in df.collect())))
+    assert len(results) == 1
+    rows = next(iter(results))
+    assert len(rows) == 4 and ("a3", "b3", "c3") in rows
