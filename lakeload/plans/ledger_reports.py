@@ -32,16 +32,13 @@ from lakeload.functions.columns import (
 )
 from lakeload.operators.ledger import Ledger
 from lakeload.operators.ledger_state import (
-    batch_close_times,
     current_batches,
     current_tasks,
     cut_at,
     live_loads,
-    load_states,
     next_window_starts,
     reconcile_with_files,
     sum_or_null,
-    target_loads,
     vacuum_actions,
 )
 from lakeload.sources.tables import LandingTables, work_dir

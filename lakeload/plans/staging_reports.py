@@ -548,8 +548,7 @@ def file_batch_assignment(spark: SparkSession, tables_dir: str, bucket_days: int
     bucket_us = bucket_days * MICROS_PER_DAY
     specs = tables.load_specs.select("container_key", "source_table", "batch_name")
     files = (
-        data_files(tables.staged_files)
-        .join(F.broadcast(specs), ["container_key", "source_table"])
+        join_small(data_files(tables.staged_files), specs, ["container_key", "source_table"])
         .select("file_id", "batch_name", "mtime", F.floor(micros("mtime") / bucket_us).alias("bucket"))
     )
     windows = (
@@ -735,8 +734,10 @@ def key_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per configured source with a key column: lines whose key is missing, null or blank."""
     tables = LandingTables(spark, tables_dir)
     specs = tables.load_specs.where(F.col("key_column").isNotNull()).select("container_key", "source_table", "key_column")
-    files = data_files(tables.staged_files).select("file_id", "container_key", "source_table", "columns").join(
-        F.broadcast(specs), ["container_key", "source_table"]
+    files = join_small(
+        data_files(tables.staged_files).select("file_id", "container_key", "source_table", "columns"),
+        specs,
+        ["container_key", "source_table"],
     )
     lines = _file_lines(tables.staged_records, files)
     pos = F.array_position(normalized_names("columns"), F.col("key_column"))
@@ -789,7 +790,7 @@ def ragged_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine table (in the shared checkpoint folder) with their ``file_id``."""
     tables = LandingTables(spark, tables_dir)
     csv_sources = tables.load_specs.where(F.lower("format") == "csv").select("source_table").distinct()
-    files = data_files(tables.staged_files).join(F.broadcast(csv_sources), "source_table", "left_semi").select(
+    files = join_small(data_files(tables.staged_files), csv_sources, "source_table", "left_semi").select(
         "file_id", "source_table", "columns"
     )
     lines = _file_lines(tables.staged_records, files)
