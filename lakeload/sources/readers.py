@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 from lakeload.functions.types import SchemaConflict, merge_load_types, spark_type
 
 FORMATS = ("csv", "parquet", "orc", "json", "text", "xml")
+# Formats whose column names (and types) are read from each file's header line or footer.
+PROBED_FORMATS = ("csv", "parquet", "orc", "json", "text")
 
 PROBE_SCHEMA = "path string, columns array<string>, column_types array<string>"
 
@@ -117,6 +119,8 @@ def _first_line(f, limit: int = 1 << 20) -> str:
 
 def probe_one(path: str, fmt: str) -> tuple[list[str] | None, list[str] | None]:
     """Column names and declared types of one file, read from its header line or footer."""
+    if fmt not in PROBED_FORMATS:
+        return None, None
     if fmt == "text":
         return ["value"], ["string"]
     if fmt == "parquet":
@@ -326,10 +330,25 @@ def scan_groups(
     target = merged_schema(groups, declared)
     if not groups:
         return spark.createDataFrame([], target)
+    if fmt not in PROBED_FORMATS:
+        return _scan_unprobed(spark, fmt, [p for g in groups for p in g.paths], declared, **options)
     parts = [scan_group(spark, fmt, g, target, **options) for g in groups]
     return reduce(DataFrame.unionAll, parts)
 
 
+def _scan_unprobed(
+    spark: SparkSession, fmt: str, paths: Sequence[str], declared: T.StructType | None, **options
+) -> DataFrame:
+    """Formats whose columns cannot be probed from a header or footer (XML, Avro, ...): one scan
+    with Spark's own schema inference, names in trimmed lower case, declared types applied."""
+    df = spark.read.format(fmt).options(**options).load([glob_escape(p) for p in sorted(paths)])
+    df = df.toDF(*[c.strip().lower() for c in df.columns])
+    if declared is None:
+        return df
+    types = {f.name.strip().lower(): f.dataType for f in declared.fields}
+    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+
+
 def scan_csv(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
     """CSV files with a header row, every column text, each file matched by its own header."""
     return scan_files(spark, "csv", spark.createDataFrame([(p,) for p in paths], "path string"), **options)

@@ -152,3 +152,23 @@ def test_result_does_not_depend_on_file_order(spark, folder):
     assert len(results) == 1
     rows = next(iter(results))
     assert len(rows) == 4 and ("a3", "b3", "c3") in rows
+
+
+def test_other_spark_formats_go_through_the_generic_reader(spark, folder):
+    a = _write(
+        f"{folder}/t/d1/a.xml",
+        "<rows><row><N_NAME>ALGERIA</N_NAME><id>1</id></row><row><N_NAME>BRAZIL</N_NAME><id>2</id></row></rows>\n",
+    )
+    df = scan_by_format(spark, "XML", [a], rowTag="row")
+    assert _rows(df, "n_name", "id") == [("ALGERIA", 1), ("BRAZIL", 2)]
+
+
+def test_orc_files_with_reordered_columns(spark, folder):
+    import pyarrow.orc as orc
+
+    p1, p2 = f"{folder}/t/d1/a.orc", f"{folder}/t/d2/b.orc"
+    os.makedirs(os.path.dirname(p1))
+    os.makedirs(os.path.dirname(p2))
+    orc.write_table(pa.table({"id": pa.array([1], pa.int64()), "v": pa.array(["x"])}), p1)
+    orc.write_table(pa.table({"v": pa.array(["y"]), "id": pa.array([2], pa.int64())}), p2)
+    assert _rows(scan_by_format(spark, "orc", [p1, p2]), "id", "v") == [(1, "x"), (2, "y")]
