@@ -39,7 +39,7 @@ from lakeload.operators.joins import join_small
 from lakeload.operators.ledger_state import current_batches
 from lakeload.operators.selection import changed_folders as select_changed_folders
 from lakeload.operators.selection import data_files, mtime_window_filter as select_window, versions_as_of
-from lakeload.sources.tables import LandingTables, work_dir
+from lakeload.sources.tables import LandingTables, checkpoint_root, work_dir
 
 # Window of the sample intraday selection: noon to noon, across a day boundary.
 SAMPLE_WINDOW = (datetime(2024, 2, 11, 12, tzinfo=UTC), datetime(2024, 2, 12, 12, tzinfo=UTC))
@@ -684,7 +684,10 @@ def key_skew_report(spark: SparkSession, tables_dir: str, top: int = 10) -> Data
     keys = _data_lines(tables).select(field_of("fields", "columns", "acct_no").alias("acct_no")).where(
         F.col("acct_no").isNotNull()
     )
-    counts = keys.groupBy("acct_no").agg(F.count(F.lit(1)).alias("n_lines"))
+    # The per-account counts are written once to the shared checkpoint folder, so the grand total and
+    # the top-k both read that small result instead of scanning the lines twice.
+    checkpoint_root(spark)
+    counts = keys.groupBy("acct_no").agg(F.count(F.lit(1)).alias("n_lines")).checkpoint()
     total = counts.agg(F.sum("n_lines")).first()[0] or 0
     leaders = counts.orderBy(F.desc("n_lines"), F.asc("acct_no")).limit(top)
     return leaders.select(
