@@ -762,12 +762,7 @@ def score_load_volumes(
 def stamp_instant(stamp: Column) -> Column:
     """The UTC instant of a 14-digit ``yyyyMMddHHmmss`` stamp, whatever the session time zone."""
     return F.try_make_timestamp(
-        F.substring(stamp, 1, 4).cast("int"),
-        F.substring(stamp, 5, 2).cast("int"),
-        F.substring(stamp, 7, 2).cast("int"),
-        F.substring(stamp, 9, 2).cast("int"),
-        F.substring(stamp, 11, 2).cast("int"),
-        F.substring(stamp, 13, 2).cast("int"),
+        *[F.substring(stamp, start, length).try_cast("int") for start, length in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))],
         F.lit("UTC"),
     )
 

@@ -821,6 +821,7 @@ GROUP BY 1
 
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PARTS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
 def typed_cast_check(spark: SparkSession, tables_dir: str, source_table: str = "pmt_txn") -> DataFrame:
@@ -836,7 +837,11 @@ def typed_cast_check(spark: SparkSession, tables_dir: str, source_table: str = "
     amount = F.trim(field_of("fields", "columns", "amount"))
     ts = F.trim(field_of("fields", "columns", "txn_ts"))
     amount_ok = amount.rlike(AMOUNT_PATTERN)
-    ts_ok = ts.rlike(TIMESTAMP_PATTERN) & F.try_to_timestamp(ts, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    # A real UTC time: the exact layout, and a calendar date and clock time that exist (built in
+    # UTC, so the session time zone's daylight-saving gaps play no part).
+    parts = [F.regexp_extract(ts, TIMESTAMP_PARTS, i).try_cast("int") for i in range(1, 7)]
+    real = F.try_make_timestamp(*parts, F.lit("UTC"))
+    ts_ok = ts.rlike(TIMESTAMP_PATTERN) & (parts[3] < 24) & (parts[5] < 60) & real.isNotNull()
     checked = lines.select(
         "file_id",
         "fields",
