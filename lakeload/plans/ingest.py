@@ -31,7 +31,7 @@ from lakeload.functions.columns import (
 )
 from lakeload.functions.types import SchemaConflict
 from lakeload.operators.ledger import Batch, Ledger, TaskRecord
-from lakeload.operators.ledger_state import ledger_loads, live_loads
+from lakeload.operators.ledger_state import current_batches, ledger_loads, live_loads
 from lakeload.operators.maintenance import rollback_batch, vacuum_retention
 from lakeload.operators.schema import evolve_schema, schema_from_json, schema_to_json
 from lakeload.operators.selection import changed_folders, mtime_window_filter
@@ -320,3 +320,28 @@ def window_ends_daily(first_end: datetime, last_end: datetime) -> list[datetime]
         out.append(end)
         end = end + timedelta(days=1)
     return out
+
+
+def recover_unclosed_batches(
+    spark: SparkSession, ledger: Ledger, targets: Sequence[str], now: datetime, batch_name: str | None = None
+) -> DataFrame:
+    """Fail and roll back batches a crashed run left open, so the next run can repeat their window.
+
+    Every batch whose current row is ``STARTED`` (of ``batch_name``, or of every name) gets a
+    closing ``FAILED`` row, and its partitions are removed from every given target. Returns
+    ``batch_id, batch_name, rows_removed``. Running it again finds nothing to do.
+    """
+    open_rows = current_batches(ledger.batches()).where(F.col("status") == STARTED)
+    if batch_name is not None:
+        open_rows = open_rows.where(F.col("batch_name") == batch_name)
+    stuck = open_rows.select("batch_id", "batch_name").orderBy("batch_id").collect()  # open batches: a handful
+    if not stuck:
+        return spark.createDataFrame([], "batch_id bigint, batch_name string, rows_removed bigint")
+    ledger.close_batches(
+        spark.createDataFrame([(r.batch_id, FAILED) for r in stuck], "batch_id bigint, status string"), utc(now)
+    )
+    results = []
+    for r in stuck:
+        removed = rollback_batch(spark, list(targets), r.batch_id).agg(F.sum("rows_removed")).first()[0] or 0
+        results.append((r.batch_id, r.batch_name, int(removed)))
+    return spark.createDataFrame(results, "batch_id bigint, batch_name string, rows_removed bigint")

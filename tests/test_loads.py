@@ -286,3 +286,25 @@ def test_stream_refuses_a_csv_whose_header_order_differs(spark, zone):
     land(f"{source}/d2/b.csv", "v,id\nb,2\n", D(2024, 1, 6))
     with pytest.raises(Exception):
         ingest_stream(spark, source, "csv", schema, f"{zone}/s/t", f"{zone}/s/c", D(2024, 1, 7))
+
+
+def test_recover_unclosed_batches_fails_and_rolls_back_a_crashed_run(spark, zone):
+    from lakeload.plans.ingest import ingest_table, recover_unclosed_batches
+
+    land(f"{zone}/landing/events/d/a.csv", "id\n1\n", D(2024, 1, 5))
+    land(f"{zone}/landing/events/d/b.csv", "id\n2\n", D(2024, 1, 15))
+    ledger = Ledger(f"{zone}/ledger", spark=spark)
+    cfg = events_config(zone)
+    ingest_batch(spark, cfg, ledger, D(2024, 1, 11))
+    # A run that loaded its table and then crashed before closing its batch.
+    crashed = ledger.open_batch("events_ingest", now=D(2024, 1, 21), run_by="test")
+    ingest_table(spark, cfg.tables[0], crashed, ledger, D(2024, 1, 21))
+    target = cfg.tables[0].target
+    fresh = Ledger(f"{zone}/ledger", spark=spark)
+    got = recover_unclosed_batches(spark, fresh, [target], D(2024, 1, 22)).collect()
+    assert [(r.batch_id, r.rows_removed) for r in got] == [(crashed.batch_id, 1)]
+    assert recover_unclosed_batches(spark, fresh, [target], D(2024, 1, 22)).count() == 0
+    assert ids(read_target(spark, target, fresh)) == ["1"]
+    # The next run repeats the crashed window.
+    ingest_batch(spark, cfg, fresh, D(2024, 1, 21))
+    assert ids(read_target(spark, target, fresh)) == ["1", "2"]
