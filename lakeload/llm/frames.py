@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def same(left: Column, right: Column) -> Column:
     return left.eqNullSafe(right)
 
 
-def texts_by_id(docs: DataFrame) -> DataFrame:
-    """Only the two columns that the operators read: doc_id and text (null: empty)."""
-    return docs.select("doc_id", F.coalesce(docs["text"], F.lit("")).alias("text"))
+def texts_by_id(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The columns that the operators read: doc_id and text (null: empty); those to carry along go in one struct."""
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *carried)
+
+
+def schema_of(df: DataFrame, *columns: str) -> str:
+    """The given columns' names and types, to declare what a function of batches returns."""
+    return ", ".join(f"{name} {df.schema[name].dataType.simpleString()}" for name in columns if name in df.columns)

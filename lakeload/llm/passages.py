@@ -17,7 +17,7 @@ stay the same. Windows are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm import words as W
-from lakeload.llm.frames import same, settled, texts_by_id
+from lakeload.llm.frames import same, schema_of, settled, texts_by_id
 
 WINDOW = 20
+#: For training corpora: spares phrases and short quotations.
+LONG_WINDOW = 50
 ROWS, CELL_BITS = 2, 27
 CELLS = 1 << CELL_BITS
 _BLOCK = 1 << 16
@@ -182,10 +184,10 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """doc_id, start, n: runs of n windows, from word `start` on, whose words also start earlier."""
     docs = texts_by_id(docs)
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    chunks = docs.mapInArrow(_chunks(window, sketch), f"chunk long, doc_id {id_type}, start int, n int, hashes binary")
+    own_id = schema_of(docs, "doc_id")
+    chunks = docs.mapInArrow(_chunks(window, sketch), f"chunk long, {own_id}, start int, n int, hashes binary")
     marked = _with_first(settled(chunks), "chunk")
-    singles = marked.where(~F.col("later")).select("doc_id", "start", "n", "hashes").mapInArrow(_single_windows, f"hash long, doc_id {id_type}, start int")
+    singles = marked.where(~F.col("later")).select("doc_id", "start", "n", "hashes").mapInArrow(_single_windows, f"hash long, {own_id}, start int")
     found = [marked.select("doc_id", "start", "n", "later"), _with_first(singles, "hash").select("doc_id", "start", F.lit(1).alias("n"), "later")]
     return found[0].unionByName(found[1]).where("later").drop("later")
 
@@ -207,9 +209,10 @@ def _cut(window: int, layout: bool):
                 gone = np.cumsum(edges[:-1]) > 0
                 texts = keep_words(joined, offsets, found, gone, layout)
                 ends = np.append(0, np.cumsum(gone))[found.bounds]
+                own = [c.slice(row, rows) for c in (batch.column(0), *batch.columns[3:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, rows), texts, pa.array(np.diff(found.bounds)), pa.array(np.diff(ends))],
-                    ["doc_id", "text", "n_words", "n_removed"],
+                    [own[0], texts, pa.array(np.diff(found.bounds)), pa.array(np.diff(ends)), *own[1:]],
+                    ["doc_id", "text", "n_words", "n_removed", "carried"][: 4 + len(own[1:])],
                 )
 
     return run
@@ -217,10 +220,7 @@ def _cut(window: int, layout: bool):
 
 def keep_words(joined: np.ndarray, offsets: np.ndarray, found: W.Words, gone: np.ndarray, layout: bool) -> pa.Array:
     """The rows' texts without the words marked gone. layout: keep white space as it is, else single spaces."""
-    cuts = np.union1d(found.starts, offsets[:-1][offsets[:-1] < len(joined)])
-    part_gone = np.zeros(len(cuts), bool)
-    part_gone[np.searchsorted(cuts, found.starts)] = gone
-    keep = ~np.repeat(part_gone, np.diff(np.append(cuts, len(joined))))
+    keep = ~W.part_mask(joined, offsets, found.starts, gone)
     if not layout:
         joined = joined.copy()
         keep &= ~np.isin(joined, list(W.WHITE_SPACE))
@@ -231,18 +231,17 @@ def keep_words(joined: np.ndarray, offsets: np.ndarray, found: W.Words, gone: np
         gaps = found.starts[left[later]] - 1
         joined[gaps] = 0x20
         keep[gaps] = True
-    ends = np.append(0, np.cumsum(keep))[offsets]
-    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(joined[keep])]).cast(pa.string())
+    return W.text_array(joined, offsets, keep)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, layout: bool = True) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, layout: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """doc_id, text, n_words, n_removed: every document's text without repeated passages.
 
     Null and empty texts stay empty. Rows that share a doc_id count as one document and should be equal.
-    Columns other than doc_id and text are not read. layout=False joins the kept words by single spaces.
+    layout=False joins the kept words by single spaces. Of the other columns, only those in `carry` are read;
+    they come back in a struct named carried.
     """
-    docs = texts_by_id(docs)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     spans = repeated_passages(docs, window).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    rows = docs.join(spans, same(docs["doc_id"], spans["_id"]), "left").select("doc_id", "text", "spans")
-    return rows.mapInArrow(_cut(window, layout), f"doc_id {id_type}, text string, n_words long, n_removed long")
+    docs = texts_by_id(docs, carry)
+    rows = docs.join(spans, same(docs["doc_id"], spans["_id"]), "left").select("doc_id", "text", "spans", *docs.columns[2:])
+    return rows.mapInArrow(_cut(window, layout), ", ".join([schema_of(docs, "doc_id", "text"), "n_words long, n_removed long", schema_of(docs, "carried")]).rstrip(", "))

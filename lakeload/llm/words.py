@@ -114,3 +114,32 @@ def whole_runs(bounds: np.ndarray, n: int, length: int) -> np.ndarray:
         cut = bounds[1:-1] - back
         whole[cut[(cut >= 0) & (cut < n)]] = False
     return whole
+
+
+def part_mask(joined: np.ndarray, offsets: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Mark the bytes of the chosen parts; a part goes from its start to the next part or the end of its row."""
+    cuts = np.union1d(starts, offsets[:-1][offsets[:-1] < len(joined)])
+    marked = np.zeros(len(cuts), bool)
+    marked[np.searchsorted(cuts, starts)] = chosen
+    return np.repeat(marked, np.diff(np.append(cuts, len(joined))))
+
+
+def text_array(joined: np.ndarray, offsets: np.ndarray, keep: np.ndarray) -> pa.Array:
+    """The rows' texts, made of the bytes to keep."""
+    ends = np.append(0, np.cumsum(keep))[offsets].astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(ends), pa.py_buffer(joined[keep])]).cast(pa.string())
+
+
+def hash_lines(joined: np.ndarray, offsets: np.ndarray) -> Words:
+    """Hash every line that has a word, by its words without regard to A-Z case and white space."""
+    found = hash_words(joined, offsets, fold_case=True)
+    breaks = np.flatnonzero(joined == 0x0A) + 1
+    lines = np.union1d(breaks[breaks < len(joined)], offsets[:-1][offsets[:-1] < len(joined)])
+    if not len(found.hashes):
+        return found
+    line = np.searchsorted(lines, found.starts, "right") - 1
+    firsts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+    up, down = powers(len(found.hashes))
+    hashes = mix(np.add.reduceat(found.hashes * up, firsts) * down[firsts])
+    starts = lines[line[firsts]]
+    return Words(hashes, np.searchsorted(starts, offsets), starts)
