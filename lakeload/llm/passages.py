@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm import words as W
-from lakeload.llm.frames import same, schema_of, settled, texts_by_id
+from lakeload.llm.frames import same, schema_of, texts_by_id
 
 WINDOW = 20
 #: For training corpora: spares phrases and short quotations.
@@ -186,7 +186,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window))
     own_id = schema_of(docs, "doc_id")
     chunks = docs.mapInArrow(_chunks(window, sketch), f"chunk long, {own_id}, start int, n int, hashes binary")
-    marked = _with_first(settled(chunks), "chunk")
+    marked = _with_first(chunks, "chunk")
     singles = marked.where(~F.col("later")).select("doc_id", "start", "n", "hashes").mapInArrow(_single_windows, f"hash long, {own_id}, start int")
     found = [marked.select("doc_id", "start", "n", "later"), _with_first(singles, "hash").select("doc_id", "start", F.lit(1).alias("n"), "later")]
     return found[0].unionByName(found[1]).where("later").drop("later")
