@@ -40,7 +40,7 @@ def token_table(tokenizer: str) -> TokenTable:
     if key not in _tables:
         encode = Tokenizer.from_str(tokenizer).encode_batch_fast
         _tables.clear()
-        _tables[key] = TokenTable(lambda pieces: [x.ids for x in encode([p.decode() for p in pieces], add_special_tokens=False)], 800_000)
+        _tables[key] = TokenTable(lambda pieces: [x.ids for x in encode([p.decode() for p in pieces], add_special_tokens=False)], 1_200_000)
     return _tables[key]
 
 

@@ -30,7 +30,8 @@ class TokenTable:
         """(the pieces' ids, laid end to end; how many ids each piece has)."""
         if len(self.known) > self.limit:
             self.clear()
-        new = [piece for piece in set(pieces) if piece not in self.known]
+        index = list(map(self.known.get, pieces))
+        new = list({piece for piece, k in zip(pieces, index, strict=True) if k is None}) if None in index else []
         if new:
             found = self.encode(new)
             sizes = np.fromiter(map(len, found), np.int64, len(found))
@@ -38,5 +39,6 @@ class TokenTable:
             self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new)), strict=True))
             self.starts = np.append(self.starts, len(self.flat) + np.cumsum(sizes) - sizes)
             self.flat, self.sizes = np.append(self.flat, flat), np.append(self.sizes, sizes)
-        index = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+            index = [self.known[piece] if k is None else k for piece, k in zip(pieces, index, strict=True)]
+        index = np.array(index, np.int64)
         return self.flat[ragged(self.starts[index], self.sizes[index])], self.sizes[index]
