@@ -57,6 +57,9 @@ def normalize_format(fmt: str) -> str:
     return fmt.strip().lower()
 
 
+#: Text files are compressed if their names end so, as Spark's own readers take it.
+COMPRESSION_BY_ENDING = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+
 # --- probing ------------------------------------------------------------------------------------
 
 
@@ -72,6 +75,15 @@ def _open(path: str):
     return fs.open_input_file(inner)
 
 
+def _open_text(path: str) -> io.TextIOWrapper:
+    """A text file as a stream of characters, decompressed by the ending of its name."""
+    import pyarrow as pa
+
+    raw = _open(path)
+    codec = next((name for end, name in COMPRESSION_BY_ENDING.items() if path.lower().endswith(end)), None)
+    return io.TextIOWrapper(pa.CompressedInputStream(raw, codec) if codec else raw, encoding="utf-8", newline="")
+
+
 def _arrow_type_name(t) -> str:
     import pyarrow as pa
 
@@ -103,20 +115,6 @@ def _arrow_type_name(t) -> str:
     return f"other:{t}"
 
 
-def _first_line(f, limit: int = 1 << 20) -> str:
-    buf = io.BytesIO()
-    while buf.tell() < limit:
-        chunk = f.read(65536)
-        if not chunk:
-            break
-        nl = chunk.find(b"\n")
-        if nl >= 0:
-            buf.write(chunk[:nl])
-            break
-        buf.write(chunk)
-    return buf.getvalue().decode("utf-8").rstrip("\r")
-
-
 def probe_one(path: str, fmt: str) -> tuple[list[str] | None, list[str] | None]:
     """Column names and declared types of one file, read from its header line or footer."""
     if fmt not in PROBED_FORMATS:
@@ -135,17 +133,25 @@ def probe_one(path: str, fmt: str) -> tuple[list[str] | None, list[str] | None]:
         with _open(path) as f:
             schema = orc.ORCFile(f).schema
         return list(schema.names), [_arrow_type_name(t) for t in schema.types]
-    with _open(path) as f:
-        line = _first_line(f)
-    if fmt == "csv":
-        header = next(csv.reader([line]), [])
-        return header, ["string"] * len(header)
-    if fmt == "json":
-        if not line.strip():
-            return [], None
-        record = json.loads(line)
-        return list(record.keys()), [_json_type_name(v) for v in record.values()]
-    return None, None
+    with _open_text(path) as lines:
+        if fmt == "csv":  # the whole first record; its quoted names may hold line breaks
+            header = next(csv.reader(lines), [])
+            return header, ["string"] * len(header)
+        types: dict[str, str] = {}
+        for line in lines:  # any record may bring a column or a wider type
+            if line.strip():
+                for name, value in json.loads(line).items():
+                    types[name] = _wider_json_type(types.get(name, "null"), _json_type_name(value))
+        return list(types), list(types.values()) if types else None
+
+
+def _wider_json_type(known: str, found: str) -> str:
+    """The type that holds the values of both."""
+    if known == found or found == "null":
+        return known
+    if known == "null":
+        return found
+    return "double" if {known, found} == {"bigint", "double"} else "string"
 
 
 def _json_type_name(value) -> str:
@@ -288,8 +294,10 @@ def scan_group(spark: SparkSession, fmt: str, group: FileGroup, target: T.Struct
     elif fmt == "json":
         # JSON carries no timestamp or date type, so the target schema drives parsing, in UTC.
         by_name = {f.name: f for f in target.fields}
-        schema = T.StructType([by_name.get(n, T.StructField(n, T.StringType(), True)) for n in names])
-        df = spark.read.options(timeZone="UTC", **options).schema(schema).json(paths)
+        # Keys are matched by the case they have in the file.
+        fields = [by_name.get(n, T.StructField(n, T.StringType(), True)) for n in names]
+        schema = T.StructType([T.StructField(c, f.dataType, True) for c, f in zip(group.columns, fields)])
+        df = spark.read.options(timeZone="UTC", **options).schema(schema).json(paths).toDF(*names)
     else:
         df = spark.read.format(fmt).options(**options).load(paths)
         df = df.toDF(*[c.strip().lower() for c in df.columns])
