@@ -171,7 +171,9 @@ class Ledger:
             for st in fs.listStatus(staged):
                 name = st.getPath().getName()
                 if name.startswith("part-"):
-                    fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(f"{path}/compacted-{uuid.uuid4().hex}-{name}"))
+                    final = jvm.org.apache.hadoop.fs.Path(f"{path}/compacted-{uuid.uuid4().hex}-{name}")
+                    if not fs.rename(st.getPath(), final):
+                        raise OSError(f"could not publish the merged ledger file {final}; the old files are kept")
             fs.delete(staged, True)
             for p in old:
                 fs.delete(p, False)
@@ -345,6 +347,8 @@ class Ledger:
                 known = self._last_success_end.get(batch.batch_name)
                 if known is None or batch.window_end > known:
                     self._last_success_end[batch.batch_name] = batch.window_end
+            else:
+                self._schemas.clear()  # they may come from this batch's loads, which are rolled back
             return STARTED, status
         current = current_batches(self.batches()).where(F.col("batch_id") == batch_id).first()
         if current is None:
@@ -398,10 +402,11 @@ class Ledger:
                 self._schemas[record.target] = schema_json
 
     def target_schema_json(self, target: str) -> str | None:
-        """The schema JSON recorded by the latest successful load of ``target``."""
+        """The schema JSON recorded by the latest successful load of ``target`` in a batch that did not fail."""
         if target not in self._schemas:
             row = (
                 current_tasks(self.tasks())
+                .join(current_batches(self.batches()).where(F.col("status") == FAILED).select("batch_id"), "batch_id", "left_anti")
                 .where((F.col("target") == target) & (F.col("status") == SUCCESS) & F.col("schema_json").isNotNull())
                 .orderBy(F.desc("recorded_at"), F.desc("task_id"))
                 .select("schema_json")

@@ -43,8 +43,11 @@ def source_row_count(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _write(df: DataFrame, target: str) -> tuple[int, str, int]:
-    """Write a stamped load; returns ``(rows, stamp, batch_id)`` observed during the write."""
+def _write(df: DataFrame, target: str, add: bool = False) -> tuple[int, str, int]:
+    """Write a stamped load; returns ``(rows, stamp, batch_id)`` observed during the write.
+
+    ``add`` keeps what the batch's partition already holds, from another source of the same target.
+    """
     missing = [c for c in PARTITION_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"stamp the load first; missing {missing}")
@@ -56,7 +59,7 @@ def _write(df: DataFrame, target: str) -> tuple[int, str, int]:
         F.max(BATCH_COLUMN).alias("batch"),
     )
     (
-        observed.write.mode("overwrite")
+        observed.write.mode("append" if add else "overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(target)
@@ -65,22 +68,23 @@ def _write(df: DataFrame, target: str) -> tuple[int, str, int]:
     return int(got.get("rows") or 0), got.get("stamp") or "", int(got.get("batch") or 0)
 
 
-def write_append_partitioned(df: DataFrame, target: str) -> LoadResult:
+def write_append_partitioned(df: DataFrame, target: str, add: bool = False) -> LoadResult:
     """Append a stamped load as its own ``delta_end_dt``/``curr_batch_id`` partition.
 
-    Writing the same batch again replaces that partition only. An empty load writes nothing.
+    Writing the same batch again replaces that partition only, unless ``add`` is set for a second
+    source of the same target. An empty load writes nothing.
     """
-    rows, stamp, batch = _write(df, target)
+    rows, stamp, batch = _write(df, target, add)
     return LoadResult(target, "APPEND", stamp, batch, rows)
 
 
-def write_full_refresh(df: DataFrame, target: str) -> LoadResult:
+def write_full_refresh(df: DataFrame, target: str, add: bool = False) -> LoadResult:
     """Write a new snapshot partition; the ledger then publishes it in place of earlier ones.
 
     Earlier snapshots stay on storage until vacuumed. An empty snapshot writes nothing, so the
-    previous snapshot stays current.
+    previous snapshot stays current. ``add`` is for a second source of the same target.
     """
-    rows, stamp, batch = _write(df, target)
+    rows, stamp, batch = _write(df, target, add)
     return LoadResult(target, FULL_REFRESH, stamp, batch, rows)
 
 

@@ -143,12 +143,14 @@ def ingest_table(
     batch: Batch,
     ledger: Ledger,
     now: datetime,
+    add: bool = False,
 ) -> TaskOutcome:
     """Load one table for the batch's window and record the task in the ledger.
 
     Picks files by mtime, reads each by its own header, aligns columns by name, checks the result
     against the target's stored schema, stamps it, and writes the load's partition. Any failure
-    is recorded as ``FAILED`` with target count 0; nothing is written for it.
+    is recorded as ``FAILED`` with target count 0; nothing is written for it. ``add`` keeps the rows
+    that another source has already loaded into the same target in this batch.
     """
     spec = loc.spec
     target = loc.target
@@ -194,12 +196,13 @@ def ingest_table(
                                0, 0, None, 0)
         data, merged = evolve_schema(data, current)
         stamped = stamp_batch(data, batch.window_end, batch.batch_id)
+        before = _partition_rows(spark, target, batch.batch_id) if add else 0
         if spec.effective_load_type == "FULL_REFRESH":
-            result = write_full_refresh(stamped, target)
+            result = write_full_refresh(stamped, target, add)
         else:
-            result = write_append_partitioned(stamped, target)
+            result = write_append_partitioned(stamped, target, add)
         source_count = result.rows_written
-        target_count = _partition_rows(spark, target, batch.batch_id)
+        target_count = _partition_rows(spark, target, batch.batch_id) - before
         ledger.record_task(
             batch, task_id, record, SUCCESS, now, source_count, target_count, schema_json=schema_to_json(merged)
         )
@@ -247,12 +250,18 @@ def ingest_batch(
     """
     now = utc(now).replace(microsecond=0)
     batch = ledger.open_batch(config.batch_name, now=now, run_by=config.run_by, batch_desc=config.batch_desc)
-    workers = max(1, min(config.max_parallel_tables, len(config.tables)))
-    if workers == 1:
-        outcomes = [ingest_table(spark, loc, batch, ledger, now) for loc in config.tables]
-    else:
-        with ThreadPoolExecutor(max_workers=workers, thread_name_prefix="lakeload-load") as pool:
-            outcomes = list(pool.map(lambda loc: ingest_table(spark, loc, batch, ledger, now), config.tables))
+    by_target: dict[object, list[int]] = {}
+    for number, loc in enumerate(config.tables):
+        by_target.setdefault(loc.target or number, []).append(number)
+
+    def load_target(numbers: list[int]) -> list[tuple[int, TaskOutcome]]:
+        """Sources of one target load one after the other, each beside the rows of those before it."""
+        return [(n, ingest_table(spark, config.tables[n], batch, ledger, now, add=k > 0)) for k, n in enumerate(numbers)]
+
+    workers = max(1, min(config.max_parallel_tables, len(by_target)))
+    with ThreadPoolExecutor(max_workers=workers, thread_name_prefix="lakeload-load") as pool:
+        done = dict(pair for pairs in pool.map(load_target, by_target.values()) for pair in pairs)
+    outcomes = [done[number] for number in range(len(config.tables))]
     _, status = ledger.settle_batch(batch.batch_id, now)
     stamp = stamp_text(batch.window_end)
     report = spark.createDataFrame(
