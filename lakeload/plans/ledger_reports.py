@@ -720,7 +720,7 @@ def score_load_volumes(
         .withColumn("window_hours", (micros("window_end") - micros("window_start")).cast("double") / 3.6e9)
         .withColumn(
             "rows_per_hour",
-            F.when(F.col("window_hours") > 0, F.col("source_count") / F.least(F.col("window_hours"), F.lit(24.0 * 31))),
+            F.when(F.col("window_hours") > 0, F.col("source_count") / F.col("window_hours")),
         )
     )
     typical = loads.groupBy("target_table").agg(
@@ -738,9 +738,10 @@ def score_load_volumes(
         .join(spread, "target_table")
         .withColumn(
             "robust_z",
-            F.when(
-                F.col("mad_rate") > 0, 0.6745 * (F.col("rows_per_hour") - F.col("median_rate")) / F.col("mad_rate")
-            ).otherwise(F.lit(0.0)),
+            # Equal volumes leave no spread; then a tenth of the usual volume counts as the spread.
+            0.6745
+            * (F.col("rows_per_hour") - F.col("median_rate"))
+            / F.greatest(F.col("mad_rate"), F.when(F.col("mad_rate") > 0, 0.0).otherwise(0.1 * F.col("median_rate")), F.lit(1e-9)),
         )
     )
     return scored.select(
@@ -753,6 +754,7 @@ def score_load_volumes(
         "median_rate",
         "robust_z",
         ((F.abs("robust_z") > threshold) & (F.col("n_history") >= min_history)).alias("is_anomaly"),
+        F.when(F.col("n_history") < min_history, "too little history").otherwise("scored").alias("state"),
     )
 
 

@@ -717,19 +717,22 @@ def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated lines per source table, within and across files (loads keep them as they are)."""
     tables = LandingTables(spark, tables_dir)
     per_line = _data_lines(tables).groupBy("source_table", "fields").agg(F.count(F.lit(1)).alias("c"))
-    return per_line.groupBy("source_table").agg(
+    counts = per_line.groupBy("source_table").agg(
         F.sum("c").cast("bigint").alias("n_lines"),
         F.count(F.lit(1)).alias("n_distinct"),
         (F.sum("c") - F.count(F.lit(1))).cast("bigint").alias("n_extra"),
         F.max("c").cast("bigint").alias("max_copies"),
     )
+    sources = data_files(tables.staged_files).select("source_table").distinct()
+    return sources.join(counts, "source_table", "left").fillna(0)
 
 
 DUPLICATE_LINES_SQL = _LINES_SQL + """,
   c AS (SELECT source_table, fields, count(*) AS c FROM l GROUP BY ALL)
-SELECT source_table, sum(c)::BIGINT AS n_lines, count(*) AS n_distinct, (sum(c) - count(*))::BIGINT AS n_extra,
-       max(c)::BIGINT AS max_copies
-FROM c GROUP BY source_table
+SELECT source_table, coalesce(sum(c), 0)::BIGINT AS n_lines, count(c) AS n_distinct,
+       (coalesce(sum(c), 0) - count(c))::BIGINT AS n_extra, coalesce(max(c), 0)::BIGINT AS max_copies
+FROM (SELECT DISTINCT f.source_table FROM staged_files f WHERE """ + _DATA + """) LEFT JOIN c USING (source_table)
+GROUP BY source_table
 """
 
 
@@ -747,7 +750,7 @@ def key_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     value = F.when(pos > 0, F.try_element_at("fields", pos.cast("int")))
     counts = lines.groupBy("container_key", "source_table").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(value.isNull() | (F.trim(value) == "")).cast("bigint").alias("n_null_key"),
+        F.count_if(value.isNull() | value.rlike(r"^\s*$")).cast("bigint").alias("n_null_key"),
     )
     with_files = files.select("container_key", "source_table", "key_column").distinct()
     return (
@@ -770,7 +773,7 @@ WITH s AS (SELECT container_key, source_table, key_column FROM load_specs WHERE
                CASE WHEN f.pos > 0 THEN r.fields[f.pos] END AS v
         FROM f JOIN staged_records r USING (file_id))
 SELECT fs.source_table, fs.key_column, count(l.key_column) AS n_lines,
-       count(*) FILTER (WHERE l.key_column IS NOT NULL AND (l.v IS NULL OR trim(l.v) = '')) AS n_null_key
+       count(*) FILTER (WHERE l.key_column IS NOT NULL AND (l.v IS NULL OR regexp_full_match(l.v, '\\s*'))) AS n_null_key
 FROM (SELECT DISTINCT container_key, source_table, key_column FROM f) fs
 LEFT JOIN l USING (container_key, source_table)
 GROUP BY ALL
@@ -790,31 +793,34 @@ def quarantine_ragged_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ragged_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate CSV lines against their header; lines with too few or too many fields go to a
-    quarantine table (in the shared checkpoint folder) with their ``file_id``."""
+    quarantine table (in the shared checkpoint folder) with their ``file_id``, the others to a table of
+    valid lines beside it."""
     tables = LandingTables(spark, tables_dir)
     csv_sources = tables.load_specs.where(F.lower("format") == "csv").select("source_table").distinct()
     files = join_small(data_files(tables.staged_files), csv_sources, "source_table", "left_semi").select(
         "file_id", "source_table", "columns"
     )
     lines = _file_lines(tables.staged_records, files)
-    _, ragged = quarantine_ragged_lines(lines)
-    quarantine = work_dir(spark, "quarantine") + "/ragged_lines"
-    ragged.select("file_id", "source_table", "problem", "fields").write.mode("overwrite").parquet(quarantine)
-    n_fields, n_cols = F.size("fields"), F.size("columns")
-    return lines.groupBy("source_table").agg(
+    valid, ragged = quarantine_ragged_lines(lines)
+    folder = work_dir(spark, "quarantine")
+    ragged.select("file_id", "source_table", "problem", "fields").write.parquet(f"{folder}/ragged_lines")
+    valid.select("file_id", "source_table", "fields").write.parquet(f"{folder}/valid_lines")
+    written = spark.read.parquet(f"{folder}/ragged_lines").select("source_table", "problem").unionByName(
+        spark.read.parquet(f"{folder}/valid_lines").select("source_table", F.lit("none").alias("problem"))
+    )
+    counts = written.groupBy("source_table").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(n_fields < n_cols).cast("bigint").alias("n_short"),
-        F.count_if(n_fields > n_cols).cast("bigint").alias("n_long"),
-        F.count_if(n_fields == n_cols).cast("bigint").alias("n_valid"),
+        *(F.count_if(F.col("problem") == p).cast("bigint").alias(f"n_{n}") for p, n in (("short", "short"), ("long", "long"), ("none", "valid"))),
     )
+    return files.select("source_table").distinct().join(counts, "source_table", "left").fillna(0)
 
 
 RAGGED_LINES_SQL = f"""
-SELECT f.source_table, count(*) AS n_lines,
+SELECT f.source_table, count(r.file_id) AS n_lines,
        count(*) FILTER (WHERE len(r.fields) < len(f.columns)) AS n_short,
        count(*) FILTER (WHERE len(r.fields) > len(f.columns)) AS n_long,
-       count(*) FILTER (WHERE len(r.fields) = len(f.columns)) AS n_valid
-FROM staged_records r JOIN staged_files f USING (file_id)
+       count(r.file_id) - n_short - n_long AS n_valid
+FROM staged_files f LEFT JOIN staged_records r USING (file_id)
 WHERE {_DATA} AND f.source_table IN (SELECT source_table FROM load_specs WHERE lower(format) = 'csv')
 GROUP BY 1
 """
