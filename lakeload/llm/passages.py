@@ -134,29 +134,40 @@ def _chunks(window: int, sketch):
                 if not maybe.any():
                     continue
                 hashes = W.hash_runs(found.hashes, window)
-                starts = maybe.copy()
-                starts[1:] &= ~maybe[:-1] | (hashes[1:] % _CHUNK == 0)
-                starts = np.flatnonzero(starts)
-                up, down = W.powers(len(hashes))
-                keys = W.mix(np.add.reduceat(np.where(maybe, hashes * up, 0), starts) * down[starts])
-                sizes = np.add.reduceat(maybe.astype(np.int64), starts)
-                ends = np.append(0, np.cumsum(sizes)) * 8
-                packed = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(hashes[maybe])])
-                rows = np.searchsorted(found.bounds, starts, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(keys.view(np.int64)),
-                        batch.column(0).take(pa.array(rows + row)),
-                        pa.array((starts - found.bounds[rows]).astype(np.int32)),
-                        pa.array(sizes.astype(np.int32)),
-                        packed.cast(pa.binary()),
-                    ],
-                    ["chunk", "doc_id", "start", "n", "hashes"],
-                )
+                at, echo = np.flatnonzero(maybe), maybe.copy()  # an equal window stands earlier in the same document
+                rows = np.searchsorted(found.bounds, at, "right").astype(np.uint64)
+                echo[at[np.unique(W.mix(hashes[at] ^ W.mix(rows)), return_index=True)[1]]] = False
+                yield from _chunk_rows(batch, row, found, hashes, echo, echo & False, sure=True)
+                yield from _chunk_rows(batch, row, found, hashes, maybe & ~echo, hashes % _CHUNK == 0, sure=False)
 
     return run
 
 
+def _chunk_rows(batch, row: int, found: W.Words, hashes: np.ndarray, chosen: np.ndarray, cuts: np.ndarray, sure: bool) -> Iterator[pa.RecordBatch]:
+    """Runs of chosen windows, also divided at the cuts. sure: they are known to be repeated and need no hashes."""
+    starts = chosen.copy()
+    starts[1:] &= ~chosen[:-1] | cuts[1:]
+    starts = np.flatnonzero(starts)
+    if not len(starts):
+        return
+    sizes = np.add.reduceat(chosen.astype(np.int64), starts)
+    rows = np.searchsorted(found.bounds, starts, "right") - 1
+    places = [
+        batch.column(0).take(pa.array(rows + row)),
+        pa.array((starts - found.bounds[rows]).astype(np.int32)),
+        pa.array(sizes.astype(np.int32)),
+    ]
+    if sure:
+        contents = [pa.nulls(len(starts), pa.int64()), pa.nulls(len(starts), pa.binary())]
+    else:
+        up, down = W.powers(len(hashes))
+        keys = W.mix(np.add.reduceat(np.where(chosen, hashes * up, 0), starts) * down[starts])
+        ends = np.append(0, np.cumsum(sizes)) * 8
+        packed = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(hashes[chosen])])
+        contents = [pa.array(keys.view(np.int64)), packed.cast(pa.binary())]
+    yield pa.RecordBatch.from_arrays([contents[0], *places, contents[1]], ["chunk", "doc_id", "start", "n", "hashes"])
+
+
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch.column(2).to_numpy()
@@ -188,8 +199,12 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     chunks = docs.mapInArrow(_chunks(window, sketch), f"chunk long, {own_id}, start int, n int, hashes binary")
     marked = _with_first(chunks, "chunk")
     singles = marked.where(~F.col("later")).select("doc_id", "start", "n", "hashes").mapInArrow(_single_windows, f"hash long, {own_id}, start int")
-    found = [marked.select("doc_id", "start", "n", "later"), _with_first(singles, "hash").select("doc_id", "start", F.lit(1).alias("n"), "later")]
-    return found[0].unionByName(found[1]).where("later").drop("later")
+    return (
+        chunks.where("chunk is null")
+        .select("doc_id", "start", "n")
+        .unionByName(marked.where("later").select("doc_id", "start", "n"))
+        .unionByName(_with_first(singles, "hash").where("later").select("doc_id", "start", F.lit(1).alias("n")))
+    )
 
 
 def _cut(window: int, layout: bool):
