@@ -68,17 +68,19 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> QualityModel:
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     outputs = np.zeros((DIMENSIONS, 2), np.float32)
-    bags: list[tuple[np.ndarray, np.ndarray]] = []
-    for _, joined, offsets in W.slices(texts):
+    ids, shares, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)], [np.zeros(1, np.int64)]
+    for _, joined, offsets in W.slices(texts):  # few large arrays, whose memory goes back after training
         buckets, rows = features(joined, offsets)
-        order = np.argsort(rows, kind="stable")
-        for own in np.split(buckets[order], np.searchsorted(rows[order], np.arange(1, len(offsets) - 1))):
-            ids, counts = np.unique(own, return_counts=True)
-            bags.append((ids, (counts / max(len(own), 1)).astype(np.float32)))
-    steps, step = EPOCHS * len(bags), 0
+        keys, counts = np.unique(rows * BUCKETS + buckets, return_counts=True)
+        ids.append((keys % BUCKETS).astype(np.int32))
+        shares.append((counts / np.bincount(rows)[keys // BUCKETS]).astype(np.float32))
+        sizes.append(np.bincount(keys // BUCKETS, minlength=len(offsets) - 1))
+    all_ids, all_shares, ends = np.concatenate(ids), np.concatenate(shares), np.cumsum(np.concatenate(sizes))
+    del ids, shares
+    steps, step = EPOCHS * len(texts), 0
     for _ in range(EPOCHS):
-        for k in rng.permutation(len(bags)):
-            ids, share = bags[k]
+        for k in rng.permutation(len(texts)):
+            ids, share = all_ids[ends[k] : ends[k + 1]], all_shares[ends[k] : ends[k + 1]]
             hidden = share @ vectors[ids]
             odds = hidden @ outputs
             wrong = np.exp(odds - odds.max())
