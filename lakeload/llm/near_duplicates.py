@@ -6,12 +6,13 @@ the whole sequence is the only one. Two documents are linked if their sets' Jacc
 
 Signatures need two permutations only: the first scatters the shingles over POSITIONS places, the second,
 shifted by k places, gives coordinate k as its smallest value. With BANDS bands of BAND_ROWS coordinates, a
-pair at similarity 0.85 shares no band with a probability of about 1 in 100,000.
+pair at similarity 0.85 shares no band with a probability of less than 1 in a billion.
 
 Documents with equal sets are one class, and only one of them is compared. In buckets of up to SMALL
 classes all pairs are compared. In larger ones each class is compared with the bucket's centre: the class
 that shares most buckets with others, which in a group of edited copies is the text they were made from.
-A link between two classes that both differ from the centre is found in the bands where both differ from it.
+A link between two classes that both differ from the centre is found in the bands where both differ from it;
+in a group of thousands of edited copies, a few such links can have no such band and are missed.
 """
 
 from __future__ import annotations
