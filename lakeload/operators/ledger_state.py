@@ -28,7 +28,6 @@ from lakeload.functions.columns import (
     micros,
     table_name_of,
     ts_lit,
-    utc,
 )
 
 
