@@ -9,10 +9,10 @@ shifted by k places, gives coordinate k as its smallest value. With BANDS bands
 pair at similarity 0.85 shares no band with a probability of less than 1 in a billion.
 
 Documents with equal sets are one class, and only one of them is compared. In buckets of up to SMALL
-classes all pairs are compared. In larger ones each class is compared with the bucket's centre: the class
-that shares most buckets with others, which in a group of edited copies is the text they were made from.
-A link between two classes that both differ from the centre is found in the bands where both differ from it;
-in a group of thousands of edited copies, a few such links can have no such band and are missed.
+classes all pairs are compared. In larger ones each class is first compared with the bucket's centre: the class
+that shares most buckets with others, which in a group of edited copies is the text they were made from. That
+joins nearly the whole bucket. Classes that are then still apart from the bucket's largest group are compared with
+every class of another group there whose size and signature allow a link.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ THRESHOLD = (80, 100)
 BANDS, BAND_ROWS = 40, 5
 POSITIONS = 1 << 20
 SMALL = 12
+#: Pairs at similarity 0.85 share fewer than these with a probability of about 1 in 30 million.
+SHARED_BANDS = 3
 
 
 def permutations() -> tuple[np.ndarray, np.ndarray]:
@@ -87,8 +89,8 @@ def _signatures(shingle: int):
     return run
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """a, b: pairs of classes to compare, a above b."""
+def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of classes to compare first (a above b), and the classes in large buckets (id, bucket)."""
     placed = classes.select("id", F.explode("bands").alias("bucket"))
     sizes = placed.groupBy(F.col("bucket").alias("_bucket")).agg(F.count("*").alias("size")).where("size > 1")
     placed = settled(placed.join(sizes, F.col("bucket") == F.col("_bucket")).drop("_bucket"))
@@ -101,8 +103,29 @@ def _candidates(classes: DataFrame) -> DataFrame:
         large.join(centres, F.col("bucket") == F.col("_bucket")).where("id <> other"),
         small.join(others, F.col("bucket") == F.col("_bucket")).where("id > other"),
     ]
-    both = pairs[0].select("id", "other").unionByName(pairs[1].select("id", "other"))
-    return both.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+    return _ordered(pairs[0].select("id", "other").unionByName(pairs[1].select("id", "other"))), placed.where(F.col("size") > SMALL).select("id", "bucket")
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+
+
+def _still_apart(classes: DataFrame, large: DataFrame, found: DataFrame, threshold: tuple[int, int]) -> DataFrame:
+    """Pairs of a large bucket's classes in different groups, one of them outside the bucket's largest group.
+
+    Their sizes must allow the threshold, and their signatures must share SHARED_BANDS bands.
+    """
+    grouped = large.join(found, F.col("id") == F.col("node"), "left").select("id", "bucket", F.coalesce("component", "id").alias("group"))
+    sizes = grouped.groupBy("bucket", "group").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy(F.col("bucket").alias("_bucket")).agg(F.max(F.struct("size", "group"))["group"].alias("main"), F.count("*").alias("groups"))
+    known = classes.select(F.col("id").alias("_id"), "n_shingles", "bands")
+    grouped = grouped.join(mixed.where("groups > 1"), F.col("bucket") == F.col("_bucket")).join(known, F.col("id") == F.col("_id"))
+    grouped = settled(grouped.select("id", "bucket", "group", "main", "n_shingles", "bands"))
+    apart = grouped.where("group <> main").select(*(F.col(k).alias(f"other_{k}") for k in ("id", "bucket", "group", "n_shingles", "bands")))
+    fit = threshold[1] * F.least("n_shingles", "other_n_shingles") >= threshold[0] * F.greatest("n_shingles", "other_n_shingles")
+    alike = F.size(F.array_intersect("bands", "other_bands")) >= SHARED_BANDS
+    pairs = grouped.join(apart, (F.col("bucket") == F.col("other_bucket")) & (F.col("group") != F.col("other_group")) & fit & alike)
+    return _ordered(pairs.select("id", F.col("other_id").alias("other")))
 
 
 def _confirm(shingle: int, threshold: tuple[int, int]):
@@ -133,11 +156,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, threshold: tu
     key = ["n_shingles", "key_1", "key_2"]
     classes = rows.where("n_shingles > 0 and doc_id is not null").groupBy(*key).agg(F.min(F.struct("doc_id", "bands")).alias("least"))
     classes = settled(classes.select(*key, F.col("least.doc_id").alias("id"), "least.bands"))
-    pairs = _candidates(classes)
-    pairs = pairs.join(docs.select(F.col("doc_id").alias("_a"), F.col("text").alias("text_a")), F.col("a") == F.col("_a"))
-    pairs = pairs.join(docs.select(F.col("doc_id").alias("_b"), F.col("text").alias("text_b")), F.col("b") == F.col("_b"))
-    links = pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(shingle, threshold), f"a {id_type}, b {id_type}")
-    found = components(links)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.join(docs.select(F.col("doc_id").alias("_a"), F.col("text").alias("text_a")), F.col("a") == F.col("_a"))
+        pairs = pairs.join(docs.select(F.col("doc_id").alias("_b"), F.col("text").alias("text_b")), F.col("b") == F.col("_b"))
+        return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(shingle, threshold), f"a {id_type}, b {id_type}")
+
+    pairs, large = _candidates(classes)
+    found = components(confirmed(pairs))
+    more = confirmed(_still_apart(classes, large, found, threshold))
+    found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     classes = classes.join(found, F.col("id") == F.col("node"), "left").select(*(F.col(k).alias(f"_{k}") for k in key), F.coalesce("component", "id").alias("group_id"))
     joined = rows.join(classes, [F.col(k) == F.col(f"_{k}") for k in key], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id"))
