@@ -9,6 +9,7 @@ the difference between the outputs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,12 +97,26 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> QualityModel:
     return QualityModel((vectors @ (outputs[:, 1] - outputs[:, 0])).astype(np.float32), float(np.log(known / (1 - known))))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> tuple[pa.Array, np.ndarray]:
-    """The texts and labels of up to `size` labelled documents. labels: doc_id, label (0 or 1; others are left out)."""
+def fit(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> QualityModel:
+    """Train on up to `size` labelled documents. labels: doc_id, label (0 or 1; others are left out).
+
+    One Spark task holds this bounded sample and trains; only the finished weights come back.
+    """
     chosen = labels.select(F.col("doc_id").alias("_id"), F.col("label").cast("int").alias("label")).where("label in (0, 1)")
     chosen = chosen.orderBy(F.xxhash64("_id"), "_id").limit(size)
-    found = texts_by_id(docs).join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "label").toArrow().sort_by("doc_id")
-    return found.column("text").combine_chunks(), found.column("label").to_numpy()
+    sample = texts_by_id(docs).join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "label")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if rows:
+            table = pa.Table.from_batches(rows).sort_by([("doc_id", "ascending"), ("label", "ascending")])
+            model = train(table.column("text").combine_chunks(), table.column("label").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.prior])], ["weights", "prior"])
+
+    found = sample.repartition(1).mapInArrow(run, "weights binary, prior double").first()
+    if found is None:
+        return train(pa.array([], pa.string()), np.zeros(0, np.int64))
+    return QualityModel(np.frombuffer(found.weights, np.float32), found.prior)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

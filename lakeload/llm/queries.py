@@ -31,7 +31,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document. Documents whose id hashes to 1 modulo 3 are held out of training."""
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = quality.train(*quality.training_sample(docs, labels.where(~held_out).withColumn("label", F.col("quality"))))
+    model = quality.fit(docs, labels.where(~held_out).withColumn("label", F.col("quality")))
     scores = docs.withColumn("score", quality.quality_score(F.col("text"), model))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -110,12 +110,12 @@ def test_quality_on_held_out_texts(spark, docs):
     good = [(k, prose(k, 60), 1) for k in range(80)]
     bad = [(k, " ".join(w.upper() + "!!" for w in prose(k, 60).split()), 0) for k in range(80, 160)]
     rows = spark.createDataFrame(good + bad, "doc_id long, text string, label int")
-    model = quality.train(*quality.training_sample(rows, rows.where("doc_id % 2 = 0")))
+    model = quality.fit(rows, rows.where("doc_id % 2 = 0"))
     judged = rows.where("doc_id % 2 = 1").withColumn("score", quality.quality_score(F.col("text"), model))
     assert judged.where("(score >= 0.5) = (label = 1)").count() == 80
     scores = by_id(docs.withColumn("score", quality.quality_score(F.col("text"), model)))
     assert scores[5].score == scores[6].score == scores[7].score == pytest.approx(0.5)
-    untrained = quality.train(*quality.training_sample(rows, rows.limit(0)))
+    untrained = quality.fit(rows, rows.limit(0))
     assert {r.score for r in rows.select(quality.quality_score(F.col("text"), untrained).alias("score")).collect()} == {0.5}
 
 
