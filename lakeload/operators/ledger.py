@@ -328,15 +328,15 @@ class Ledger:
         )
         self._append(rows, self.batches_path, BATCH_SCHEMA)
 
-    def settle_batch(self, batch_id: int, now: datetime) -> tuple[str, str]:
-        """Close a batch once: ``SUCCESS`` only if every task is currently ``SUCCESS``.
+    def settle_batch(self, batch_id: int, now: datetime, failed: bool = False) -> tuple[str, str]:
+        """Close a batch once: ``SUCCESS`` only if every task is currently ``SUCCESS`` and ``failed`` is not set.
 
         Returns ``(previous_status, status)``. A batch that is already closed keeps its status.
         """
         if batch_id in self._open:
             batch, desc, run_by = self._open.pop(batch_id)
             statuses = self._task_status.pop(batch_id, {})
-            status = SUCCESS if all(s == SUCCESS for s in statuses.values()) else FAILED
+            status = SUCCESS if not failed and all(s == SUCCESS for s in statuses.values()) else FAILED
             self._append_rows(
                 [(batch.batch_id, 2, batch.batch_name, desc, run_by, status, batch.window_start, batch.window_end,
                   utc(now))],
@@ -361,10 +361,11 @@ class Ledger:
             .agg(F.bool_and(F.coalesce(F.col("status") == SUCCESS, F.lit(False))))
             .first()[0]
         )
-        status = SUCCESS if ok is None or ok else FAILED
+        status = SUCCESS if not failed and (ok is None or ok) else FAILED
         outcome = self.spark.createDataFrame([(batch_id, status)], "batch_id bigint, status string")
         self.close_batches(outcome, now)
         self._last_success_end.clear()
+        self._schemas.clear()
         return STARTED, status
 
     # --- tasks -------------------------------------------------------------------------------

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.functions.types import evolve_struct, merge_load_types
+from lakeload.functions.types import conform, evolve_struct, merge_load_types, quoted
 
 
 def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
     """``UNION ALL`` by column name: missing columns read null, duplicates are kept.
 
     Names match ignoring case and surrounding spaces. Where inputs disagree on a column's type,
-    integers widen and any text makes the column text, cast explicitly before the union; Spark's
+    numbers widen and any text makes the column text, cast explicitly before the union; Spark's
     own coercion would otherwise turn ``'02'`` into ``2`` under ANSI mode.
     """
     if not dfs:
@@ -30,7 +30,7 @@ def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
     conformed = [
         df.select(
             *[
-                (F.col(name) if name in df.columns else F.lit(None)).cast(dt).alias(name)
+                (conform(quoted(name), df.schema[name].dataType, dt) if name in df.columns else F.lit(None).cast(dt)).alias(name)
                 for name, dt in types.items()
             ]
         )

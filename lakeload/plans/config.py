@@ -53,6 +53,7 @@ def batch_config(
             target_database=s.target_database,
             task_name=s.task_name,
             fail_on_header_conflict=fail_on_header_conflict,
+            retention_hours=s.retention_hours,
         )
         tables.append(
             TableLocation(
@@ -62,5 +63,4 @@ def batch_config(
             )
         )
     desc = specs[0].batch_desc if specs else None
-    retention = max((s.retention_hours for s in specs if s.retention_hours is not None), default=168)
-    return BatchConfig(batch_name=batch_name, tables=tables, run_by=run_by, batch_desc=desc, retention_hours=retention)
+    return BatchConfig(batch_name=batch_name, tables=tables, run_by=run_by, batch_desc=desc)

@@ -66,6 +66,8 @@ class TableSpec:
     schema: T.StructType | None = None
     # Fail the load when files of one drop folder disagree on their CSV header.
     fail_on_header_conflict: bool = True
+    # How long the target keeps superseded loads; None: as long as the batch's setting says.
+    retention_hours: int | None = None
     options: dict = field(default_factory=dict)
 
     @property
@@ -106,10 +108,10 @@ class BatchFailed(RuntimeError):
 
 
 def _error_text(exc: BaseException) -> str:
-    text = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+    text = str(exc).strip() or type(exc).__name__
     if not text.startswith("["):
         text = f"[{type(exc).__name__}] {text}"
-    return text[:1000]
+    return text
 
 
 def select_files(spark: SparkSession, loc: TableLocation, start: datetime, end: datetime) -> DataFrame:
@@ -258,11 +260,17 @@ def ingest_batch(
         """Sources of one target load one after the other, each beside the rows of those before it."""
         return [(n, ingest_table(spark, config.tables[n], batch, ledger, now, add=k > 0)) for k, n in enumerate(numbers)]
 
+    targets = sorted({loc.target for loc in config.tables if loc.target})
     workers = max(1, min(config.max_parallel_tables, len(by_target)))
-    with ThreadPoolExecutor(max_workers=workers, thread_name_prefix="lakeload-load") as pool:
-        done = dict(pair for pairs in pool.map(load_target, by_target.values()) for pair in pairs)
+    try:
+        with ThreadPoolExecutor(max_workers=workers, thread_name_prefix="lakeload-load") as pool:
+            done = dict(pair for pairs in pool.map(load_target, by_target.values()) for pair in pairs)
+        _, status = ledger.settle_batch(batch.batch_id, now)
+    except Exception:  # the ledger could not be written: the batch fails, and its window is loaded again
+        if ledger.settle_batch(batch.batch_id, now, failed=True)[1] != SUCCESS:
+            rollback_batch(spark, targets, batch.batch_id)
+        raise
     outcomes = [done[number] for number in range(len(config.tables))]
-    _, status = ledger.settle_batch(batch.batch_id, now)
     stamp = stamp_text(batch.window_end)
     report = spark.createDataFrame(
         [
@@ -273,12 +281,15 @@ def ingest_batch(
         "source_table string, target_table string, load_type string, status string, source_count bigint, "
         "target_count bigint, delta_end_dt string, batch_status string, files_read bigint, error string",
     )
-    targets = sorted({loc.target for loc in config.tables if loc.target})
     if status != SUCCESS:
         rollback_batch(spark, targets, batch.batch_id)
         raise BatchFailed(f"batch {batch.batch_id} ({config.batch_name}) failed and was rolled back", report)
     if vacuum:
-        vacuum_retention(spark, targets, ledger, config.retention_hours, as_of=now)
+        hours: dict[str, int] = {}
+        for loc in config.tables:
+            if loc.target and loc.spec.retention_hours is not None:
+                hours[loc.target] = max(hours.get(loc.target, 0), loc.spec.retention_hours)
+        vacuum_retention(spark, targets, ledger, config.retention_hours, as_of=now, hours_by_target=hours)
     return report
 
 

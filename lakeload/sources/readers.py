@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.functions.types import SchemaConflict, merge_load_types, spark_type
+from lakeload.functions.types import SchemaConflict, conform, merge_load_types, quoted, spark_type
 
 FORMATS = ("csv", "parquet", "orc", "json", "text", "xml")
 # Formats whose column names (and types) are read from each file's header line or footer.
@@ -111,8 +111,15 @@ def _arrow_type_name(t) -> str:
         return "string"
     if pa.types.is_binary(t) or pa.types.is_large_binary(t):
         return "binary"
-    # Nested and other types are read with the file's own schema by Spark; keep them opaque here.
-    return f"other:{t}"
+    nested = None
+    if pa.types.is_struct(t):
+        nested = "struct<" + ",".join(f"`{f.name.replace('`', '``')}`:{_arrow_type_name(f.type)}" for f in t) + ">"
+    elif pa.types.is_map(t):
+        nested = f"map<{_arrow_type_name(t.key_type)},{_arrow_type_name(t.item_type)}>"
+    elif pa.types.is_list(t) or pa.types.is_large_list(t):
+        nested = f"array<{_arrow_type_name(t.value_type)}>"
+    # Spark reads all other types with the file's own schema; they stay opaque here.
+    return nested if nested and "other:" not in nested else f"other:{t}"
 
 
 def probe_one(path: str, fmt: str) -> tuple[list[str] | None, list[str] | None]:
@@ -207,7 +214,7 @@ def group_files(probed: DataFrame) -> list[FileGroup]:
 def merged_schema(groups: Sequence[FileGroup], declared: T.StructType | None = None) -> T.StructType:
     """The schema one load reads: every column of every group, by trimmed lower-case name.
 
-    Types merge by the within-load rule (integers widen, any text makes text). A ``declared``
+    Types merge by the within-load rule (numbers widen, any text makes text). A ``declared``
     schema, when given, fixes the types and the leading column order.
     """
     fields: dict[str, T.DataType] = {}
@@ -304,7 +311,7 @@ def scan_group(spark: SparkSession, fmt: str, group: FileGroup, target: T.Struct
     present = set(df.columns)
     return df.select(
         *[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            (conform(quoted(f.name), df.schema[f.name].dataType, f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in target.fields
         ]
     )

@@ -5,13 +5,16 @@ from __future__ import annotations
 import gzip
 import os
 from datetime import datetime, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import types as T
 
 from lakeload.operators.ledger import SUCCESS, Ledger, TaskRecord
 from lakeload.operators.maintenance import vacuum_retention
+from lakeload.operators.schema import union_by_name
 from lakeload.operators.targets import write_append_partitioned
+from lakeload.plans.ingest import BatchConfig, TableLocation, TableSpec, ingest_batch, read_target
 from lakeload.plans.ledger_reports import score_load_volumes
 from lakeload.sources.readers import scan_files
 from lakeload.streaming.stream import ingest_stream
@@ -89,3 +92,80 @@ def test_load_volume_stands_out_against_equal_ones(spark):
     batch_log = spark.createDataFrame(batches, "batch_id long, seq long, batch_name string, status string, window_start timestamp, window_end timestamp, recorded_at timestamp")
     task_log = spark.createDataFrame(tasks, "batch_id long, seq long, task_id long, target string, status string, source_count long, recorded_at timestamp")
     assert [r.task_id for r in score_load_volumes(batch_log, task_log).where("is_anomaly").collect()] == [11]
+
+
+def test_nested_records_keep_their_types(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    old = pa.struct([("Code", pa.int32())])
+    new = pa.struct([("acct", pa.string()), ("code", pa.int64())])
+    lines = [[{"amount": 5}], [{"amount": 5.5}, None]]
+    for name, head, number, line in (("a", old, pa.int64(), lines[0]), ("b", new, pa.float64(), lines[1])):
+        record = {"Code": 1} if name == "a" else {"acct": "x", "code": 2}
+        columns = {
+            "head": pa.array([record, None], head),
+            "lines": pa.array([line, None], pa.list_(pa.struct([("amount", number)]))),
+            "flags": pa.array([[("k", None)], None], pa.map_(pa.string(), pa.string())),
+        }
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    files = spark.createDataFrame([(f"file:{tmp_path}/{name}.parquet",) for name in "ab"], "path string")
+    found = scan_files(spark, "parquet", files)
+    assert found.schema.simpleString() == "struct<head:struct<Code:bigint,acct:string>,lines:array<struct<amount:double>>,flags:map<string,string>>"
+    rows = [r.asDict(recursive=True) for r in found.where("head is not null").orderBy("head.code").collect()]
+    assert rows == [
+        {"head": {"Code": 1, "acct": None}, "lines": [{"amount": 5.0}], "flags": {"k": None}},
+        {"head": {"Code": 2, "acct": "x"}, "lines": [{"amount": 5.5}, None], "flags": {"k": None}},
+    ]
+    assert found.where("head is null and lines is null and flags is null").count() == 2
+
+
+def test_union_widens_numbers_and_keeps_names_with_dots(spark):
+    parts = [spark.sql(q) for q in ("select 1 as `a.b`, 2S as n, 1.5BD as d", "select 2.5D as `a.b`, 70000 as n, 7 as d")]
+    found = union_by_name(parts)
+    assert found.schema.simpleString() == "struct<a.b:double,n:int,d:decimal(11,1)>"
+    assert sorted(map(tuple, found.collect())) == [(1.0, 2, Decimal("1.5")), (2.5, 70000, Decimal("7.0"))]
+
+
+def landing(tmp_path, name: str, retention_hours: int | None = None) -> TableLocation:
+    (tmp_path / "in" / name).mkdir(parents=True)
+    spec = TableSpec(name, name, "csv", "FULL_REFRESH", retention_hours=retention_hours)
+    return TableLocation(spec, f"file:{tmp_path}/in/", f"file:{tmp_path}/out/")
+
+
+def land(tmp_path, name: str, day: int) -> None:
+    path = tmp_path / "in" / name / f"{day}.csv"
+    path.write_text(f"id\n{day}\n")
+    os.utime(path, (at(day).timestamp() - 60,) * 2)
+
+
+def test_each_table_has_its_own_retention(spark, tmp_path):
+    ledger = Ledger(f"file:{tmp_path}/ledger", spark=spark)
+    config = BatchConfig("load", [landing(tmp_path, "short", 1), landing(tmp_path, "long", 10_000)])
+    for day in (2, 3, 9):
+        for name in ("short", "long"):
+            land(tmp_path, name, day)
+        ingest_batch(spark, config, ledger, at(day))
+    ingest_batch(spark, config, ledger, at(20))
+    assert len(list((tmp_path / "out" / "short").glob("*/*/*.parquet"))) == 1
+    assert len(list((tmp_path / "out" / "long").glob("*/*/*.parquet"))) == 3
+
+
+def test_batch_fails_when_a_ledger_write_fails(spark, tmp_path, monkeypatch):
+    ledger = Ledger(f"file:{tmp_path}/ledger", spark=spark)
+    config = BatchConfig("load", [landing(tmp_path, "t")])
+    land(tmp_path, "t", 2)
+    record = ledger.record_task
+
+    def broken(batch, task_id, task, status, *args, **kwargs):
+        if status != "STARTED":
+            raise OSError("no space left")
+        record(batch, task_id, task, status, *args, **kwargs)
+
+    monkeypatch.setattr(ledger, "record_task", broken)
+    with pytest.raises(OSError, match="no space"):
+        ingest_batch(spark, config, ledger, at(2))
+    assert not list((tmp_path / "out" / "t").glob("*/*/*.parquet"))
+    monkeypatch.undo()
+    ingest_batch(spark, config, ledger, at(3))
+    assert [r.id for r in read_target(spark, config.tables[0].target, ledger).collect()] == ["2"]
