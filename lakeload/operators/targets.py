@@ -13,6 +13,7 @@ scanned once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 from lakeload.functions.columns import FULL_REFRESH
 from lakeload.operators.stamp import BATCH_COLUMN, PARTITION_COLUMNS, STAMP_COLUMN
 from lakeload.sources.discovery import path_exists
+from lakeload.sources.readers import glob_escape
 
 
 @dataclass(frozen=True)
@@ -129,21 +131,18 @@ def list_target_files(spark: SparkSession, target: str, target_table: str | None
 
 
 def read_partitions(
-    spark: SparkSession, target: str, schema: T.StructType, batch_ids: list[int]
+    spark: SparkSession, target: str, schema: T.StructType, loads: Sequence[tuple[str, int]]
 ) -> DataFrame:
-    """Rows of the given batches' partitions under ``schema`` (plus the two partition columns).
+    """Rows of the given loads (stamp, batch id) under ``schema`` (plus the two partition columns).
 
-    The batch filter is a partition filter, so other loads are never opened.
+    Only these loads' folders are listed and opened; a load without rows has none.
     """
     full = T.StructType(
         list(schema.fields)
         + [T.StructField(STAMP_COLUMN, T.StringType(), True), T.StructField(BATCH_COLUMN, T.LongType(), True)]
     )
-    if not batch_ids or not path_exists(spark, target):
+    folders = [f"{target.rstrip('/')}/{STAMP_COLUMN}={stamp}/{BATCH_COLUMN}={int(batch)}" for stamp, batch in loads]
+    folders = [glob_escape(f) for f in folders if path_exists(spark, f)]
+    if not folders:
         return spark.createDataFrame([], full)
-    return (
-        spark.read.schema(full)
-        .option("basePath", target)
-        .parquet(target)
-        .where(F.col(BATCH_COLUMN).isin([int(b) for b in batch_ids]))
-    )
+    return spark.read.schema(full).option("basePath", target).parquet(*folders)

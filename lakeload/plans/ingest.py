@@ -198,13 +198,13 @@ def ingest_table(
                                0, 0, None, 0)
         data, merged = evolve_schema(data, current)
         stamped = stamp_batch(data, batch.window_end, batch.batch_id)
-        before = _partition_rows(spark, target, batch.batch_id) if add else 0
+        before = _partition_rows(spark, target, batch) if add else 0
         if spec.effective_load_type == "FULL_REFRESH":
             result = write_full_refresh(stamped, target, add)
         else:
             result = write_append_partitioned(stamped, target, add)
         source_count = result.rows_written
-        target_count = _partition_rows(spark, target, batch.batch_id) - before
+        target_count = _partition_rows(spark, target, batch) - before
         ledger.record_task(
             batch, task_id, record, SUCCESS, now, source_count, target_count, schema_json=schema_to_json(merged)
         )
@@ -221,9 +221,9 @@ def ingest_table(
                 cached.unpersist()
 
 
-def _partition_rows(spark: SparkSession, target: str, batch_id: int) -> int:
+def _partition_rows(spark: SparkSession, target: str, batch: Batch) -> int:
     """Rows actually present in the load's partition, counted from the written files."""
-    return read_partitions(spark, target, T.StructType([]), [batch_id]).count()
+    return read_partitions(spark, target, T.StructType([]), [(stamp_text(batch.window_end), batch.batch_id)]).count()
 
 
 @dataclass(frozen=True)
@@ -324,14 +324,14 @@ def read_target(spark: SparkSession, target: str, ledger: Ledger) -> DataFrame:
 
     Only loads of successful batches appear, and for full refreshes only the newest snapshot with
     rows and what was appended after it. The schema is the one recorded by the latest successful
-    load, so older partitions read null for columns added since. The live batch ids become a
-    partition filter: superseded, failed and unfinished loads are never opened.
+    load, so older partitions read null for columns added since. Only the live loads' folders are
+    listed: superseded, failed and unfinished loads are never opened.
     """
     batches, tasks = ledger.batches(), ledger.tasks()
     loads = ledger_loads(batches, tasks, [target])
-    live = live_loads(batches, tasks, loads).select("curr_batch_id").collect()
+    live = live_loads(batches, tasks, loads).select("delta_end_dt", "curr_batch_id").collect()
     schema = stored_schema(ledger, target) or T.StructType([])
-    return read_partitions(spark, target, schema, [r.curr_batch_id for r in live])
+    return read_partitions(spark, target, schema, [tuple(r) for r in live])
 
 
 def window_ends_daily(first_end: datetime, last_end: datetime) -> list[datetime]:

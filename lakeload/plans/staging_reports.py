@@ -5,7 +5,7 @@ staging root (a path may land more than once); ``staged_records`` holds each dat
 the order of its file's ``columns``.
 
 ``staged_records`` is by far the largest table. Jobs that need lines first reduce the files to the
-few columns they need, join on ``file_id`` with the file side broadcast behind a row-count check,
+few columns they need, join on ``file_id`` (Spark broadcasts the file side if its size in bytes allows),
 and aggregate with map-side partial aggregation, so a hot account number or a much-repeated line
 collapses before the shuffle.
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.columns import (
@@ -35,7 +35,6 @@ from lakeload.functions.columns import (
     utc_day_start,
 )
 from lakeload.functions.types import evolvable_col, union_type_col
-from lakeload.operators.joins import join_small
 from lakeload.operators.ledger_state import current_batches
 from lakeload.operators.selection import changed_folders as select_changed_folders
 from lakeload.operators.selection import data_files, mtime_window_filter as select_window, versions_as_of
@@ -72,7 +71,7 @@ def _with_lines(files: DataFrame, records: DataFrame) -> DataFrame:
 
 def _file_lines(records: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the given file versions, each carrying its file's columns (records x files on file_id)."""
-    return join_small(records, files, "file_id")
+    return records.join(files, "file_id")
 
 
 # --- file_inventory ----------------------------------------------------------------------------
@@ -80,8 +79,8 @@ def _file_lines(records: DataFrame, files: DataFrame) -> DataFrame:
 
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The files currently in every drop folder: per path the latest version, if it is a data file."""
-    current = versions_as_of(LandingTables(spark, tables_dir).staged_files)
-    return data_files(current).select("path", "source_table", "folder", "file_name", "mtime", "length")
+    columns = ["path", "source_table", "folder", "file_name", "mtime", "length"]
+    return data_files(versions_as_of(LandingTables(spark, tables_dir).staged_files.select("file_id", *columns))).select(columns)
 
 
 FILE_INVENTORY_SQL = f"""
@@ -194,19 +193,13 @@ def rewritten_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("versions") > 1)
     versions = files.select("file_id", "path").join(multi.select("path", "versions", "first_file_id"), "path")
     lines = _file_lines(tables.staged_records, versions)
-    per_version = lines.groupBy("path", "fields", "file_id").agg(F.count(F.lit(1)).alias("c"))
-    per_line = per_version.groupBy("path", "fields").agg(
-        F.count("file_id").alias("holders"), F.min("c").alias("cmin"), F.max("c").alias("cmax")
-    ).join(multi.select("path", "versions"), "path")
-    same = per_line.groupBy("path").agg(
-        F.bool_and((F.col("holders") == F.col("versions")) & (F.col("cmin") == F.col("cmax"))).alias("same_rows")
-    )
-    dup = lines.groupBy("path").agg(
-        F.count_if(F.col("file_id") != F.col("first_file_id")).cast("bigint").alias("duplicated_rows")
-    )
+    per_version = lines.groupBy("path", "fields", "file_id", "versions", "first_file_id").agg(F.count(F.lit(1)).alias("c"))
+    in_all = (F.count("file_id") == F.col("versions")) & (F.min("c") == F.max("c"))
+    later = F.sum(F.when(F.col("file_id") != F.col("first_file_id"), F.col("c")).otherwise(0))
+    per_line = per_version.groupBy("path", "fields", "versions").agg(in_all.alias("in_all"), later.alias("later"))
+    compared = per_line.groupBy("path").agg(F.bool_and("in_all").alias("same_rows"), F.sum("later").alias("duplicated_rows"))
     return (
-        multi.join(same, "path", "left")
-        .join(dup, "path", "left")
+        multi.join(compared, "path", "left")
         .select(
             "path",
             "source_table",
@@ -542,13 +535,13 @@ def file_batch_assignment(spark: SparkSession, tables_dir: str, bucket_days: int
     batches of the file's batch name. Windows are exploded into fixed time buckets of
     ``bucket_days`` that they overlap, so the join is an equi-join on ``(batch_name, bucket)`` plus
     a range filter, and each file is compared only with windows near its mtime. The window side is
-    ledger-sized and broadcast behind a row-count check.
+    ledger-sized, and Spark broadcasts it if its size in bytes allows.
     """
     tables = LandingTables(spark, tables_dir)
     bucket_us = bucket_days * MICROS_PER_DAY
     specs = tables.load_specs.select("container_key", "source_table", "batch_name")
     files = (
-        join_small(data_files(tables.staged_files), specs, ["container_key", "source_table"])
+        data_files(tables.staged_files).join(specs, ["container_key", "source_table"])
         .select("file_id", "batch_name", "mtime", F.floor(micros("mtime") / bucket_us).alias("bucket"))
     )
     windows = (
@@ -564,7 +557,7 @@ def file_batch_assignment(spark: SparkSession, tables_dir: str, bucket_days: int
             ).alias("bucket"),
         )
     )
-    covering = join_small(files, windows, ["batch_name", "bucket"], "left").where(
+    covering = files.join(windows, ["batch_name", "bucket"], "left").where(
         F.col("batch_id").isNull() | ((F.col("mtime") >= F.col("window_start")) & (F.col("mtime") < F.col("window_end")))
     )
     # Files whose bucket matched only non-covering windows drop out of ``covering``; add them back.
@@ -740,10 +733,8 @@ def key_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per configured source with a key column: lines whose key is missing, null or blank."""
     tables = LandingTables(spark, tables_dir)
     specs = tables.load_specs.where(F.col("key_column").isNotNull()).select("container_key", "source_table", "key_column")
-    files = join_small(
-        data_files(tables.staged_files).select("file_id", "container_key", "source_table", "columns"),
-        specs,
-        ["container_key", "source_table"],
+    files = data_files(tables.staged_files).select("file_id", "container_key", "source_table", "columns").join(
+        specs, ["container_key", "source_table"]
     )
     lines = _file_lines(tables.staged_records, files)
     pos = F.array_position(normalized_names("columns"), F.col("key_column"))
@@ -780,35 +771,27 @@ GROUP BY ALL
 """
 
 
-def quarantine_ragged_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split CSV lines into those that fit their header and those with too few or too many fields.
-
-    Returns ``(valid, ragged)``; ``ragged`` carries ``problem`` (``short`` or ``long``).
-    """
+def with_line_problem(lines: DataFrame) -> DataFrame:
+    """CSV lines with ``problem``: ``short`` or ``long`` if they do not fit their header, else ``none``."""
     n_fields, n_cols = F.size("fields"), F.size("columns")
-    problem = F.when(n_fields < n_cols, F.lit("short")).when(n_fields > n_cols, F.lit("long"))
-    tagged = lines.withColumn("problem", problem)
-    return tagged.where(F.col("problem").isNull()).drop("problem"), tagged.where(F.col("problem").isNotNull())
+    problem = F.when(n_fields < n_cols, "short").when(n_fields > n_cols, "long").otherwise("none")
+    return lines.withColumn("problem", problem)
 
 
 def ragged_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate CSV lines against their header; lines with too few or too many fields go to a
-    quarantine table (in the shared checkpoint folder) with their ``file_id``, the others to a table of
-    valid lines beside it."""
+    """Validate CSV lines against their header.
+
+    The lines go to a table in the shared checkpoint folder, partitioned by ``problem``: loads take the
+    partition ``none``, and ``short`` and ``long`` are the quarantine.
+    """
     tables = LandingTables(spark, tables_dir)
     csv_sources = tables.load_specs.where(F.lower("format") == "csv").select("source_table").distinct()
-    files = join_small(data_files(tables.staged_files), csv_sources, "source_table", "left_semi").select(
-        "file_id", "source_table", "columns"
-    )
-    lines = _file_lines(tables.staged_records, files)
-    valid, ragged = quarantine_ragged_lines(lines)
-    folder = work_dir(spark, "quarantine")
-    ragged.select("file_id", "source_table", "problem", "fields").write.parquet(f"{folder}/ragged_lines")
-    valid.select("file_id", "source_table", "fields").write.parquet(f"{folder}/valid_lines")
-    written = spark.read.parquet(f"{folder}/ragged_lines").select("source_table", "problem").unionByName(
-        spark.read.parquet(f"{folder}/valid_lines").select("source_table", F.lit("none").alias("problem"))
-    )
-    counts = written.groupBy("source_table").agg(
+    files = data_files(tables.staged_files).join(csv_sources, "source_table", "left_semi").select("file_id", "source_table", "columns")
+    checked = f"{work_dir(spark, 'quarantine')}/checked_lines"
+    lines = with_line_problem(_file_lines(tables.staged_records, files))
+    lines.select("file_id", "source_table", "fields", "problem").write.partitionBy("problem").parquet(checked)
+    schema = "file_id bigint, source_table string, fields array<string>, problem string"
+    counts = spark.read.schema(schema).parquet(checked).groupBy("source_table").agg(
         F.count(F.lit(1)).alias("n_lines"),
         *(F.count_if(F.col("problem") == p).cast("bigint").alias(f"n_{n}") for p, n in (("short", "short"), ("long", "long"), ("none", "valid"))),
     )
@@ -856,29 +839,21 @@ def typed_cast_check(spark: SparkSession, tables_dir: str, source_table: str = "
         (ts.isNull() | (ts == "")).alias("ts_blank"),
         F.coalesce(ts_ok, F.lit(False)).alias("ts_ok"),
     )
-    bad = checked.where((~F.col("amount_blank") & ~F.col("amount_ok")) | (~F.col("ts_blank") & ~F.col("ts_ok")))
-    bad.select("file_id", "fields").write.mode("overwrite").parquet(work_dir(spark, "quarantine") + "/invalid_casts")
-    stats = checked.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if("amount_blank").alias("ab"),
-        F.count_if(~F.col("amount_blank") & ~F.col("amount_ok")).alias("ai"),
-        F.count_if("ts_blank").alias("tb"),
-        F.count_if(~F.col("ts_blank") & ~F.col("ts_ok")).alias("ti"),
-    )
-    return stats.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("amount").alias("column_name"), F.col("n").alias("n_lines"), F.col("ab").alias("n_blank"),
-                         F.col("ai").alias("n_invalid")),
-                F.struct(F.lit("txn_ts").alias("column_name"), F.col("n").alias("n_lines"), F.col("tb").alias("n_blank"),
-                         F.col("ti").alias("n_invalid")),
-            )
-        ).alias("r")
-    ).select(
-        "r.column_name",
-        F.col("r.n_lines").cast("bigint").alias("n_lines"),
-        F.col("r.n_blank").cast("bigint").alias("n_blank"),
-        F.col("r.n_invalid").cast("bigint").alias("n_invalid"),
+    seen = Observation()
+    counted = checked.observe(
+        seen,
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("amount_blank").alias("amount_blank"),
+        F.count_if(~F.col("amount_blank") & ~F.col("amount_ok")).alias("amount_invalid"),
+        F.count_if("ts_blank").alias("ts_blank"),
+        F.count_if(~F.col("ts_blank") & ~F.col("ts_ok")).alias("ts_invalid"),
+    )
+    bad = counted.where((~F.col("amount_blank") & ~F.col("amount_ok")) | (~F.col("ts_blank") & ~F.col("ts_ok")))
+    bad.select("file_id", "fields").write.parquet(work_dir(spark, "quarantine") + "/invalid_casts")
+    n = {name: seen.get.get(name) or 0 for name in ("lines", "amount_blank", "amount_invalid", "ts_blank", "ts_invalid")}
+    return spark.createDataFrame(
+        [("amount", n["lines"], n["amount_blank"], n["amount_invalid"]), ("txn_ts", n["lines"], n["ts_blank"], n["ts_invalid"])],
+        "column_name string, n_lines bigint, n_blank bigint, n_invalid bigint",
     )
 
 

@@ -41,7 +41,7 @@ def test_target_read_prunes_to_live_partitions(spark):
     for batch, end in ((1, 11), (2, 21)):
         df = spark.createDataFrame([(batch,)], "v bigint")
         write_append_partitioned(stamp_batch(df, datetime(2024, 1, end, tzinfo=timezone.utc), batch), target)
-    read = read_partitions(spark, target, T.StructType([T.StructField("v", T.LongType())]), [2])
-    plan = _plan(read)
-    assert "PartitionFilters: [isnotnull(curr_batch_id" in plan and "curr_batch_id" in plan
+    read = read_partitions(spark, target, T.StructType([T.StructField("v", T.LongType())]), [("20240121000000", 2), ("20240131000000", 3)])
+    assert [f.split("/")[-3:-1] for f in read.inputFiles()] == [["delta_end_dt=20240121000000", "curr_batch_id=2"]]
+    assert read.first().delta_end_dt == "20240121000000"
     assert [r.v for r in read.collect()] == [2]
