@@ -144,36 +144,40 @@ def probe_one(path: str, fmt: str) -> tuple[list[str] | None, list[str] | None]:
         if fmt == "csv":  # the whole first record; its quoted names may hold line breaks
             header = next(csv.reader(lines), [])
             return header, ["string"] * len(header)
-        types: dict[str, str] = {}
+        types: dict = {}
         for line in lines:  # any record may bring a column or a wider type
             if line.strip():
-                for name, value in json.loads(line).items():
-                    types[name] = _wider_json_type(types.get(name, "null"), _json_type_name(value))
-        return list(types), list(types.values()) if types else None
+                types = _wider_json_type(types, _json_type(json.loads(line)))
+        return list(types), ["null" if t is None else _json_type_name(t) for t in types.values()] if types else None
 
 
-def _wider_json_type(known: str, found: str) -> str:
+def _json_type(value):
+    """A JSON value's type: a dict of its fields' types, a list of its items' type, a name, or None for null."""
+    if isinstance(value, dict):
+        return {name: _json_type(part) for name, part in value.items()}
+    if isinstance(value, list):
+        return [reduce(_wider_json_type, map(_json_type, value), None)]
+    return {bool: "boolean", int: "bigint", float: "double", str: "string"}.get(type(value))
+
+
+def _wider_json_type(known, found):
     """The type that holds the values of both."""
-    if known == found or found == "null":
-        return known
-    if known == "null":
-        return found
-    return "double" if {known, found} == {"bigint", "double"} else "string"
-
-
-def _json_type_name(value) -> str:
-    """The type Spark's JSON reader gives a value; ``null`` says nothing about the column."""
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, int):
-        return "bigint"
-    if isinstance(value, float):
-        return "double"
-    if isinstance(value, str):
-        return "string"
-    return "other:nested"
+    if known is None or found is None or known == found:
+        return found if known is None else known
+    if isinstance(known, dict) and isinstance(found, dict):
+        return known | {name: _wider_json_type(known.get(name), part) for name, part in found.items()}
+    if isinstance(known, list) and isinstance(found, list):
+        return [_wider_json_type(known[0], found[0])]
+    return "double" if known in ("bigint", "double") and found in ("bigint", "double") else "string"
+
+
+def _json_type_name(found) -> str:
+    """The Spark type of a JSON type; what is always null or empty is text."""
+    if isinstance(found, dict) and found:
+        return "struct<" + ",".join(f"`{name.replace('`', '``')}`:{_json_type_name(part)}" for name, part in found.items()) + ">"
+    if isinstance(found, list):
+        return f"array<{_json_type_name(found[0])}>"
+    return found or "string"
 
 
 def _probe_batches(fmt: str):

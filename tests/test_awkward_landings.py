@@ -169,3 +169,15 @@ def test_batch_fails_when_a_ledger_write_fails(spark, tmp_path, monkeypatch):
     monkeypatch.undo()
     ingest_batch(spark, config, ledger, at(3))
     assert [r.id for r in read_target(spark, config.tables[0].target, ledger).collect()] == ["2"]
+
+
+def test_nested_json_keeps_its_types(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"id": 1, "who": {"Name": "x"}, "n": [1, null], "e": {}}\n{"id": 2, "who": {"age": 3}, "n": [], "e": null}\n')
+    (tmp_path / "b.json").write_text('{"id": 3, "who": null, "n": [1.5]}\n')
+    files = spark.createDataFrame([(f"file:{tmp_path}/{name}.json",) for name in "ab"], "path string")
+    rows = [r.asDict(recursive=True) for r in scan_files(spark, "json", files).orderBy("id").collect()]
+    assert rows == [
+        {"id": 1, "who": {"Name": "x", "age": None}, "n": [1.0, None], "e": "{}"},
+        {"id": 2, "who": {"Name": None, "age": 3}, "n": [], "e": None},
+        {"id": 3, "who": None, "n": [1.5], "e": None},
+    ]
