@@ -9,10 +9,13 @@ shifted by k places, gives coordinate k as its smallest value. With BANDS bands
 pair at similarity 0.85 shares no band with a probability of less than 1 in a billion.
 
 Documents with equal sets are one class, and only one of them is compared. In buckets of up to SMALL
-classes all pairs are compared. In larger ones each class is compared with the bucket's centre: the class
-that shares most buckets with others, which in a group of edited copies is the text they were made from.
-A link between two classes that both differ from the centre is found in the bands where both differ from it;
-in a group of thousands of edited copies, a few such links can have no such band and are missed.
+classes all pairs are compared. In larger ones each class is first compared with the bucket's centre: the
+class that shares most buckets with others, which in a group of edited copies is the text they were made from.
+
+Classes that are then still apart from a large bucket's centre are compared with the classes of other groups
+by an exact prefix filter: with every set's shingles in one order, rarest first, two sets that are alike enough
+have a shingle in common among their first ones. Shingles are ordered by counters of a fixed number; if many
+shingles share a counter, more pairs are compared and the links stay the same.
 """
 
 from __future__ import annotations
@@ -33,6 +36,9 @@ THRESHOLD = (80, 100)
 BANDS, BAND_ROWS = 40, 5
 POSITIONS = 1 << 20
 SMALL = 12
+COUNTERS = 1 << 22
+#: A shingle that more classes have is dealt to several tasks.
+HOT = 2000
 
 
 def permutations() -> tuple[np.ndarray, np.ndarray]:
@@ -87,8 +93,12 @@ def _signatures(shingle: int):
     return run
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """a, b: pairs of classes to compare, a above b."""
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+
+
+def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of classes to compare first (a above b), and the large buckets' classes (id, bucket, centre)."""
     placed = classes.select("id", F.explode("bands").alias("bucket"))
     sizes = placed.groupBy(F.col("bucket").alias("_bucket")).agg(F.count("*").alias("size")).where("size > 1")
     placed = settled(placed.join(sizes, F.col("bucket") == F.col("_bucket")).drop("_bucket"))
@@ -101,8 +111,73 @@ def _candidates(classes: DataFrame) -> DataFrame:
         large.join(centres, F.col("bucket") == F.col("_bucket")).where("id <> other"),
         small.join(others, F.col("bucket") == F.col("_bucket")).where("id > other"),
     ]
-    both = pairs[0].select("id", "other").unionByName(pairs[1].select("id", "other"))
-    return both.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+    members = large.join(centres, F.col("bucket") == F.col("_bucket")).select("id", "bucket", F.col("other").alias("centre"))
+    return _ordered(pairs[0].select("id", "other").unionByName(pairs[1].select("id", "other"))), members
+
+
+def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """id, group, apart: the classes of large buckets that are not one group; apart: not in the group of a bucket's centre."""
+    groups = [found.select(F.col("node").alias(f"_{k}"), F.col("component").alias(f"{k}_group")) for k in ("id", "centre")]
+    placed = members.join(groups[0], F.col("id") == F.col("_id"), "left").join(groups[1], F.col("centre") == F.col("_centre"), "left")
+    placed = placed.select("id", "bucket", F.coalesce("id_group", "id").alias("group"), F.coalesce("centre_group", "centre").alias("main"))
+    placed = placed.withColumn("apart", F.col("group") != F.col("main"))
+    mixed = placed.where("apart").select(F.col("bucket").alias("_bucket")).distinct()
+    return placed.join(mixed, F.col("bucket") == F.col("_bucket"), "left_semi").groupBy("id", "group").agg(F.max("apart").alias("apart"))
+
+
+def _counters(shingle: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, sets in shingle_sets(batch.column(0), shingle):
+                cells, counts = np.unique(np.concatenate(sets) % np.uint64(COUNTERS), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts)], ["cell", "n"])
+
+    return run
+
+
+def _prefixes(shingle: int, threshold: tuple[int, int], counters):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = counters.value
+        for batch in batches:
+            for row, sets in shingle_sets(batch.column(3), shingle):
+                hashes, places, counts = [], [], []
+                for found in sets:
+                    n = often[found % np.uint64(COUNTERS)]
+                    first = np.lexsort((found, n))[: len(found) - -(-threshold[0] * len(found) // threshold[1]) + 1]
+                    first, place = first[n[first] > 1], np.flatnonzero(n[first] > 1)  # the others are in one set only
+                    hashes.append(found[first])
+                    places.append(place)
+                    counts.append(n[first])
+                rows = pa.array(np.repeat(np.arange(row, row + len(sets)), [len(x) for x in places]))
+                sizes = np.repeat([len(x) for x in sets], [len(x) for x in places])
+                columns = [np.concatenate(hashes).view(np.int64), np.concatenate(places), np.concatenate(counts).astype(np.int64), sizes]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(k).take(rows) for k in range(3)), *map(pa.array, columns)], ["id", "group", "apart", "hash", "place", "often", "size"]
+                )
+
+    return run
+
+
+def _alike_prefixes(apart: DataFrame, docs: DataFrame, shingle: int, threshold: tuple[int, int]) -> DataFrame:
+    """Pairs of different groups, one of them apart, that can reach the threshold by their rarest common shingle."""
+    texts = settled(apart.join(docs, F.col("id") == F.col("doc_id")).select("id", "group", "apart", "text"))
+    often = np.zeros(COUNTERS, np.int32)
+    counted = texts.select("text").mapInArrow(_counters(shingle), "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    often[counted.column("cell").to_numpy()] = np.minimum(counted.column("n").to_numpy(), 2**31 - 1)
+    shared = docs.sparkSession.sparkContext.broadcast(often)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"id {id_type}, group {id_type}, apart boolean, hash long, place long, often long, size long"
+    first = settled(texts.mapInArrow(_prefixes(shingle, threshold, shared), schema))
+    parts = F.ceil(F.col("often") / HOT)
+    left = first.where("apart").withColumn("part", F.pmod(F.xxhash64("id"), parts))
+    right = first.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    right = right.select(*(F.col(k).alias(f"other_{k}") for k in ("id", "group", "hash", "part", "place", "size")))
+    # sets that are alike enough have this many shingles in common, none of them before the first
+    common = (threshold[0] * (F.col("size") + F.col("other_size"))) <= (threshold[0] + threshold[1]) * F.least(
+        F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")
+    )
+    met = (F.col("hash") == F.col("other_hash")) & (F.col("part") == F.col("other_part"))
+    return _ordered(left.join(right, met & (F.col("group") != F.col("other_group")) & common).select("id", F.col("other_id").alias("other")))
 
 
 def _confirm(shingle: int, threshold: tuple[int, int]):
@@ -133,11 +208,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, threshold: tu
     key = ["n_shingles", "key_1", "key_2"]
     classes = rows.where("n_shingles > 0 and doc_id is not null").groupBy(*key).agg(F.min(F.struct("doc_id", "bands")).alias("least"))
     classes = settled(classes.select(*key, F.col("least.doc_id").alias("id"), "least.bands"))
-    pairs = _candidates(classes)
-    pairs = pairs.join(docs.select(F.col("doc_id").alias("_a"), F.col("text").alias("text_a")), F.col("a") == F.col("_a"))
-    pairs = pairs.join(docs.select(F.col("doc_id").alias("_b"), F.col("text").alias("text_b")), F.col("b") == F.col("_b"))
-    links = pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(shingle, threshold), f"a {id_type}, b {id_type}")
-    found = components(links)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.join(docs.select(F.col("doc_id").alias("_a"), F.col("text").alias("text_a")), F.col("a") == F.col("_a"))
+        pairs = pairs.join(docs.select(F.col("doc_id").alias("_b"), F.col("text").alias("text_b")), F.col("b") == F.col("_b"))
+        return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(shingle, threshold), f"a {id_type}, b {id_type}")
+
+    pairs, members = _candidates(classes)
+    found = components(confirmed(pairs))
+    more = confirmed(_alike_prefixes(_apart(members, found), docs, shingle, threshold))
+    found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     classes = classes.join(found, F.col("id") == F.col("node"), "left").select(*(F.col(k).alias(f"_{k}") for k in key), F.coalesce("component", "id").alias("group_id"))
     joined = rows.join(classes, [F.col(k) == F.col(f"_{k}") for k in key], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id"))

@@ -100,6 +100,14 @@ def test_near_duplicate_groups(spark, docs, empty):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    # all pages share 364 of 400 shingles, which is too little; pages 2k and 2k + 1 share 370, which is enough
+    template = " ".join(f"t{i}" for i in range(366))
+    pages = [(k, " ".join([template, *(f"pair{k // 2}x{i}" for i in range(6)), *(f"own{k}x{i}" for i in range(30))])) for k in range(80)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(pages, "doc_id long, text string"), shingle=3, threshold=(85, 100))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {k: k - k % 2 for k in range(80)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k + 1, k) for k in range(50)] + [(k, 100) for k in range(101, 160)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
