@@ -5,8 +5,8 @@ of its documents. A seed document starts a sequence; its nearest unused neighbou
 is full. The last of them is cut there, and its rest starts the next sequence, as the next seed. So only the
 last sequence of a shard can need padding.
 
-The seed is searched by its QUERY_WORDS rarest words that other documents of the shard have too; if nothing
-is found, the next unused document follows.
+The seed is searched by all of its words that other documents of the shard have too. If none of its neighbours
+is left, the search goes on from the last document placed; if that finds nothing, the next unused document follows.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from lakeload.llm.token_table import TokenTable
 
 LENGTH = 2048
 SHARD_BYTES = 8_000_000
-QUERY_WORDS = 16
 K1, B = 1.2, 0.75
 _tables: dict[int, TokenTable] = {}
 
@@ -68,12 +67,12 @@ def neighbour_search(texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]
     spread = np.diff(starts)
     rarity = np.log1p((len(texts) - spread + 0.5) / (spread + 0.5))
     weight = rarity[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * counts[row] / max(counts.mean(), 1)))
-    by_row = np.lexsort((spread[term], row))
+    by_row = np.argsort(row, kind="stable")
     by_row = by_row[spread[term[by_row]] > 1]
     firsts = np.searchsorted(row[by_row], np.arange(len(texts) + 1))
 
     def search(seed: int, free: np.ndarray) -> np.ndarray:
-        query = term[by_row[firsts[seed] : firsts[seed + 1]][:QUERY_WORDS]]
+        query = term[by_row[firsts[seed] : firsts[seed + 1]]]
         if not len(query):
             return np.zeros(0, np.int64)
         found = np.concatenate([np.arange(starts[t], starts[t + 1]) for t in query])
@@ -89,8 +88,12 @@ def pack(sizes: list[int], search: Callable[[int, np.ndarray], np.ndarray], leng
     free = np.ones(len(sizes), bool)
     pieces, sequence, offset, order = [], 0, 0, 0
     queue: Iterator[int] = iter(())
+    last = None  # the document placed last, if the sequence goes on and it has not been searched
     while True:
         document = next((x for x in queue if free[x]), None)
+        if document is None and last is not None:
+            queue = iter(search(last, free).tolist())
+            document = next(queue, None)
         if document is None:
             while order < len(sizes) and not free[order]:
                 order += 1
@@ -105,10 +108,13 @@ def pack(sizes: list[int], search: Callable[[int, np.ndarray], np.ndarray], leng
             size = min(length - offset, sizes[document] - start)
             pieces.append((document, start, size, sequence, offset))
             start, offset = start + size, offset + size
+        last = None
         if offset == length:
             sequence, offset, queue = sequence + 1, 0, iter(())
         elif seeded:
             queue = iter(search(document, free).tolist())
+        else:
+            last = document
 
 
 def _pack_shard(tokenizer, end_id: int, length: int):

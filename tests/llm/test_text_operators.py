@@ -7,6 +7,8 @@ import os
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -180,6 +182,18 @@ def test_packing_keeps_every_token_once(docs, empty, texts):
     assert packing.pack_documents(empty, source).count() == 0
 
 
+def test_neighbours_are_searched_by_all_shared_words():
+    rare, common = " ".join(f"r{i}" for i in range(16)), " ".join(f"c{i}" for i in range(80))
+    texts = [f"{rare} {common}", rare, common, common, *(f"z{i} z{i + 1}" for i in range(20))]
+    assert packing.neighbour_search(pa.array(texts))(0, np.arange(len(texts)) > 0).tolist() == [2, 3, 1]
+
+
+def test_packing_searches_again_from_the_last_document():
+    near = {0: [3], 3: [5], 5: [0, 3]}
+    pieces = packing.pack([10] * 6, lambda seed, free: np.array([x for x in near.get(seed, []) if free[x]], np.int64), 40)
+    assert [p[0] for p in pieces[:4]] == [0, 3, 5, 1]
+
+
 def test_main_text_leaves_out_other_parts(spark):
     page = """<html><head><title>x</title><style>p{}</style></head><body><header><a href=/>Home</a> Site</header>
     <div id="cookie-notice">We use cookies to give you the best experience of all.</div><nav><ul><li><a>A</a><li><a>B</a></ul></nav>
