@@ -1,6 +1,6 @@
 """Packing of documents into training sequences with their lexical neighbours.
 
-Documents are spread by a hash over shards of about SHARD_BYTES of text. Each shard has a BM25 inverted index
+Documents with like words are put in shards of about SHARD_BYTES of text. Each shard has a BM25 inverted index
 of its documents. A seed document starts a sequence; its nearest unused neighbours follow until the sequence
 is full. The last of them is cut there, and its rest starts the next sequence, as the next seed. So only the
 last sequence of a shard can need padding.
@@ -11,16 +11,15 @@ is left, the search goes on from the last document placed; if that finds nothing
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeload.llm import words as W
+from lakeload.llm.content_shards import with_shards
 from lakeload.llm.frames import texts_by_id
 from lakeload.llm.token_table import TokenTable
 
@@ -148,9 +147,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int
     """
     docs = texts_by_id(docs)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, math.ceil(total / shard_bytes))
-    rows = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return rows.groupBy("shard").applyInArrow(_pack_shard(shared, end_id, length), schema)
+    return with_shards(docs, shard_bytes).groupBy("shard").applyInArrow(_pack_shard(shared, end_id, length), schema)

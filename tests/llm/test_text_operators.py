@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeload.llm import byte_bpe, components, line_frequency, line_runs, main_text, multiset_hash, near_duplicates, packing, passages, quality, revisits
+from lakeload.llm import byte_bpe, components, content_shards, line_frequency, line_runs, main_text, multiset_hash, near_duplicates, packing, passages, quality, revisits
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ré") for b in ("t", "ston", "va", "xel", "", "ß,")]
@@ -194,6 +194,18 @@ def test_packing_searches_again_from_the_last_document():
     assert [p[0] for p in pieces[:4]] == [0, 3, 5, 1]
 
 
+def test_related_documents_share_a_shard(spark):
+    rng = random.Random(3)
+    rows = [(k, " ".join(f"topic{k % 16}x{rng.randrange(60)}" if rng.random() < 0.5 else f"w{rng.randrange(400)}" for _ in range(100))) for k in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = content_shards.with_shards(docs, sum(len(text) + 64 for _, text in rows) // 16 + 1).toPandas()
+    met = found.groupby([found.doc_id % 16, "shard"]).size()
+    assert len(found) == 800 and found.shard.nunique() == 16 and (met**2).sum() / (16 * 50**2) > 0.6
+    # copies of one text fill as many shards as their size asks for
+    copies = spark.createDataFrame([(k, "one text " * 20) for k in range(400)], "doc_id long, text string")
+    assert content_shards.with_shards(copies, 400 * 244 // 8 + 1).groupBy("shard").count().where("count < 100").count() == 8
+
+
 def test_main_text_leaves_out_other_parts(spark):
     page = """<html><head><title>x</title><style>p{}</style></head><body><header><a href=/>Home</a> Site</header>
     <div id="cookie-notice">We use cookies to give you the best experience of all.</div><nav><ul><li><a>A</a><li><a>B</a></ul></nav>
