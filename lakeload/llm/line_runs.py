@@ -2,8 +2,9 @@
 
 Lines are compared by their words, without regard to A-Z case and white space; lines without a word do not
 count. Every GRAM neighbouring lines are hashed, and of every SPAN neighbouring hashes the smallest is a
-fingerprint. So any repeated run of GRAM + SPAN - 1 lines shares a fingerprint with its earlier copy. Each
-later fingerprint is matched with the earliest equal one only, and the match is extended line by line in
+fingerprint. So any repeated run of GRAM + SPAN - 1 lines shares a fingerprint with its earlier copy. Lines of
+LONG words or more, and the only line of a document, are fingerprints by themselves, so that a paragraph is found
+without its neighbours; shorter lines count only together with those beside them. Each later fingerprint is matched with the earliest equal one only, and the match is extended line by line in
 both directions. All matched lines of the later document go; the earliest copy always stays.
 """
 
@@ -20,6 +21,7 @@ from lakeload.llm import words as W
 from lakeload.llm.frames import same, schema_of, settled, texts_by_id
 
 GRAM, SPAN = 2, 2
+LONG = 20
 
 
 def fingerprints(lines: np.ndarray, bounds: np.ndarray, gram: int, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,9 +43,12 @@ def _line_table(gram: int, span: int):
             for row, joined, offsets in W.slices(batch.column(1)):
                 found = W.hash_lines(joined, offsets)
                 hashes, chosen = fingerprints(found.hashes, found.bounds, gram, span)
-                at = np.flatnonzero(chosen)
+                alone = np.flatnonzero((found.sizes >= LONG) | (np.diff(found.bounds) == 1)[found.row_of_word()])
+                at = np.append(np.flatnonzero(chosen), alone)
+                order = np.argsort(at, kind="stable")
+                marks, at = np.append(hashes[chosen], found.hashes[alone])[order], at[order]
                 prints = pa.StructArray.from_arrays(
-                    [pa.array(hashes[at].view(np.int64)), pa.array((at - found.bounds[found.row_of_word()[at]]).astype(np.int32))], ["hash", "pos"]
+                    [pa.array(marks.view(np.int64)), pa.array((at - found.bounds[found.row_of_word()[at]]).astype(np.int32))], ["hash", "pos"]
                 )
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -33,6 +33,8 @@ class Words:
     bounds: np.ndarray
     #: Byte position of each word in the rows' joined bytes.
     starts: np.ndarray
+    #: For lines: how many words each has.
+    sizes: np.ndarray | None = None
 
     def row_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
@@ -136,10 +138,10 @@ def hash_lines(joined: np.ndarray, offsets: np.ndarray) -> Words:
     breaks = np.flatnonzero(joined == 0x0A) + 1
     lines = np.union1d(breaks[breaks < len(joined)], offsets[:-1][offsets[:-1] < len(joined)])
     if not len(found.hashes):
-        return found
+        return Words(found.hashes, found.bounds, found.starts, np.zeros(0, np.int64))
     line = np.searchsorted(lines, found.starts, "right") - 1
     firsts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
     up, down = powers(len(found.hashes))
     hashes = mix(np.add.reduceat(found.hashes * up, firsts) * down[firsts])
     starts = lines[line[firsts]]
-    return Words(hashes, np.searchsorted(starts, offsets), starts)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, np.diff(np.append(firsts, len(found.hashes))))

@@ -89,6 +89,13 @@ def test_line_runs_of_three_lines_are_found(spark, docs, empty):
     assert line_runs.remove_repeated_line_runs(empty).count() == 0
 
 
+def test_repeated_single_lines_are_found(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, f"a one\n{passage}\nb two"), (2, f"c three\n{passage.upper()}\nd four"), (3, "only line"), (4, "Only  line"), (5, "e five\na one\nf six")]
+    found = by_id(line_runs.remove_repeated_line_runs(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {k: r.text for k, r in found.items()} == {1: rows[0][1], 2: "c three\nd four", 3: "only line", 4: "", 5: rows[4][1]}
+
+
 def test_near_duplicate_groups(spark, docs, empty):
     found = by_id(near_duplicates.near_duplicate_groups(docs, shingle=3, threshold=(85, 100)))
     groups = {k: r.component_id for k, r in found.items()}
