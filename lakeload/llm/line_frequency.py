@@ -1,6 +1,7 @@
 """Quality rules on whole texts, and on lines that many documents of a host share. SQL functions only.
 
-A line is frequent if more than MIN_DOCUMENTS documents of its host and more than HOST_SHARE of them have it.
+A line is frequent if more than MIN_DOCUMENTS documents of its host and more than HOST_SHARE of them have it, or
+more than MANY_DOCUMENTS of them, however large the host is.
 Lines are compared by a hash of their words, in lower case. Frequent lines are taken out, and a document is
 rejected if less than LEAST_LEFT of its words remain, or if it fails the base rules: under 50 words, or over
 half of its words inside three-word sequences that it repeats.
@@ -15,6 +16,7 @@ from lakeload.llm.frames import same
 
 MIN_DOCUMENTS = 10
 HOST_SHARE = 0.02
+MANY_DOCUMENTS = 1000
 LEAST_LEFT = 0.3
 _SPACE = " \t\n\x0b\x0c\r"
 _SPACES = r"[\x20\x09-\x0D]+"
@@ -84,7 +86,7 @@ def frequent_line_words(docs: DataFrame) -> DataFrame:
     own = docs.select("host", F.explode(F.array_distinct(F.transform(lines_of(F.col("text")), lambda line: described(line)["hash"]))).alias("hash"))
     hosts = docs.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("n_host"))
     frequent = own.groupBy("host", "hash").agg(F.count("*").alias("n_documents")).where(F.col("n_documents") > MIN_DOCUMENTS)
-    frequent = frequent.join(hosts, F.col("host") == F.col("_host")).where(F.col("n_documents") > HOST_SHARE * F.col("n_host"))
+    frequent = frequent.join(hosts, F.col("host") == F.col("_host")).where(F.col("n_documents") > F.least(HOST_SHARE * F.col("n_host"), F.lit(MANY_DOCUMENTS)))
     frequent = frequent.select(F.col("host").alias("_host"), F.col("hash").alias("_hash"))
     found = lines.join(frequent, (F.col("host") == F.col("_host")) & (F.col("hash") == F.col("_hash")))
     found = found.groupBy("doc_id").agg(F.collect_set(F.struct("pos", "n")).alias("found"))

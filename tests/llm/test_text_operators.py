@@ -158,6 +158,15 @@ def test_frequent_lines_of_a_host_are_taken_out(spark, docs, empty):
     assert line_frequency.judge_documents(empty).count() == 0
 
 
+def test_frequent_lines_of_a_host_with_a_third_of_all_rows(spark):
+    # the notice is in 1,100 of the large host's 60,000 documents: under 2 %
+    notice = F.when((F.col("id") < 3300), "all rights reserved\n").otherwise("")
+    source = F.when(F.col("id") % 3 == 0, "large").otherwise(F.concat(F.lit("small"), F.col("id") % 1000))
+    rows = spark.range(180_000).select(F.col("id").alias("doc_id"), F.concat(notice, F.lit("text "), "id").alias("text"), source.alias("source"))
+    found = line_frequency.frequent_line_words(rows.withColumnRenamed("source", "host")).where("doc_id % 3 = 0")
+    assert found.where("n_frequent_words = 3").count() == found.count() == 1100
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_byte_bpe_matches_the_rank_files_library(docs, empty, texts):
     path = os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")
