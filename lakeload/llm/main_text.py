@@ -138,9 +138,10 @@ def region_of(tag: str, attributes: str, outer: int) -> int:
 def text_blocks(page: str) -> list[tuple[str, float, int]]:
     """(text, link density, region) of each block with text. White space is single spaces; references are decoded."""
     blocks: list[tuple[str, float, int]] = []
-    open_tags: list[tuple[str, int]] = []
+    open_tags: list[tuple[str, int, bool]] = []  # name, region, whether it is in a link
     parts: list[str] = []
-    region = links = linked = at = 0
+    region = linked = at = 0
+    links = False
 
     def close_block() -> None:
         nonlocal linked
@@ -186,12 +187,16 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
                 last = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] not in INLINE), -1)
                 if last >= 0 and open_tags[last][0] in ("p", tag if tag in ("li", "td", "th", "tr", "dd", "dt", "option") else "p"):
                     del open_tags[last:]
-            open_tags.append((tag, region_of(tag, found[3] or "", open_tags[-1][1] if open_tags else 0)))
+            if tag == "a":  # a link ends at the next one
+                open_tags = [(name, part, False) for name, part, _ in open_tags if name != "a"]
+            _, around, linking = open_tags[-1] if open_tags else ("", 0, False)
+            linking = linking or tag == "a" and "href" in (found[3] or "").lower()
+            open_tags.append((tag, region_of(tag, found[3] or "", around), linking))
         outer = open_tags[-1][1] if open_tags else 0
         if outer != region:
             close_block()
             region = outer
-        links = any(name == "a" for name, _ in open_tags[-4:])
+        links = bool(open_tags) and open_tags[-1][2]
     add(page[at:])
     close_block()
     return blocks

@@ -235,6 +235,11 @@ def test_main_text_leaves_out_other_parts(spark):
     assert found == {1: "Title\nFirst & last <b> line with one link.\nYes.", 2: "", 3: "", 4: "5 < 6 & so on" + " word" * 30}
 
 
+def test_text_deep_inside_a_link_counts_as_linked():
+    page = "<a name=top><p>Before</p><a href=/n><div><div><div><div><h3>Another story</h3></div></div></div></div></a><p>After</p>"
+    assert main_text.text_blocks(page) == [("Before", 0.0, 0), ("Another story", 1.0, 0), ("After", 0.0, 0)]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     start = datetime(2024, 1, 1)
     rows = [
