@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import byte_bpe, line_frequency, line_runs, main_text, multiset_hash, near_duplicates, packing, passages, quality
+from lakeload.llm import (
+    byte_bpe,
+    lexical_search,
+    line_frequency,
+    line_runs,
+    main_text,
+    multiset_hash,
+    near_duplicates,
+    packing,
+    passages,
+    piece_bpe,
+    quality,
+)
 from lakeload.sources.tables import read_table
 
 
@@ -76,3 +88,21 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     pages = main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def lexical_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item by their words, to look for leaked test passages."""
+    return lexical_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def piece_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every text's token ids, and of the text they decode to. The model file is in the folder TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    decoded = piece_bpe.decode_ids(piece_bpe.encode_texts(read_table(spark, tables_dir, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
