@@ -4,6 +4,7 @@ Layout under a ledger root::
 
     <root>/batches/   one row per batch event  (seq 1 = opened, seq 2 = closed)
     <root>/tasks/     one row per task event   (seq 1 = STARTED, seq 2 = SUCCESS or FAILED)
+    <root>/files/     one row per file that a load read
 
 Rows are only ever appended; the row with the highest ``seq`` per key is current
 (``lakeload.operators.ledger_state``). A ledger may also be given history that lives elsewhere,
@@ -63,6 +64,18 @@ TASK_SCHEMA = T.StructType(
     ]
 )
 
+FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("task_id", T.LongType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("target", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("mtime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -117,6 +130,7 @@ class Ledger:
         self._open: dict[int, tuple[Batch, str | None, str]] = {}
         self._task_status: dict[int, dict[int, str]] = {}
         self._schemas: dict[str, str] = {}
+        self._event_files: set[str] = set()
         # Loads of one batch may run on several driver threads; ids and cached state are shared.
         self._lock = threading.RLock()
 
@@ -128,6 +142,10 @@ class Ledger:
     def tasks_path(self) -> str:
         return f"{self.root}/tasks"
 
+    @property
+    def files_path(self) -> str:
+        return f"{self.root}/files"
+
     def _read(self, path: str, schema: T.StructType, history: DataFrame | None) -> DataFrame:
         appended = self.spark.read.schema(schema).parquet(path) if self._exists(path) else None
         parts = [p for p in (_conform(history, schema) if history is not None else None, appended) if p is not None]
@@ -145,12 +163,11 @@ class Ledger:
         return fs.exists(jpath)
 
     def compact(self) -> dict[str, int]:
-        """Merge the ledger's event files into one file per table; returns files merged per table.
+        """Merge the event files that this object wrote into one file per table; returns files merged per table.
 
-        Every event is a small file, so a long-lived ledger should be compacted now and then. The
-        merged file is published before the small files are deleted; a reader in between sees some
-        rows twice, which is harmless because exact repeats count once. Only files this ledger wrote
-        (``part-*.parquet`` in its own folders) are deleted.
+        Every event is a small file, so a run of many loads should end with this. The merged file is published before
+        the small files are deleted; a reader in between sees some rows twice, which is harmless because exact repeats
+        count once. Files of earlier runs stay as they are.
         """
         merged = {}
         for path, schema in ((self.batches_path, BATCH_SCHEMA), (self.tasks_path, TASK_SCHEMA)):
@@ -160,7 +177,7 @@ class Ledger:
             jvm = self.spark.sparkContext._jvm
             folder = jvm.org.apache.hadoop.fs.Path(path)
             fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            old = [st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-")]
+            old = [st.getPath() for st in fs.listStatus(folder) if st.getPath().getName() in self._event_files]
             if len(old) <= 1:
                 merged[path.rsplit("/", 1)[-1]] = len(old)
                 continue
@@ -186,6 +203,12 @@ class Ledger:
     def tasks(self) -> DataFrame:
         return self._read(self.tasks_path, TASK_SCHEMA, self._task_history)
 
+    def loaded_files(self) -> DataFrame:
+        """The files that successful tasks of batches which did not fail have read."""
+        done = current_tasks(self.tasks()).where(F.col("status") == SUCCESS).select("task_id")
+        failed = current_batches(self.batches()).where(F.col("status") == FAILED).select("batch_id")
+        return self._read(self.files_path, FILE_SCHEMA, None).join(done, "task_id", "left_semi").join(failed, "batch_id", "left_anti").select(FILE_SCHEMA.names)
+
     def _append(self, rows: DataFrame, path: str, schema: T.StructType) -> None:
         """Append the rows of a DataFrame (bulk events) with a Spark write."""
         _conform(rows, schema).coalesce(1).write.mode("append").parquet(path)
@@ -226,6 +249,7 @@ class Ledger:
             out.close()
         if not fs.rename(temp, final):
             raise OSError(f"could not publish ledger file {final}")
+        self._event_files.add(name)
 
     def _max_id(self, df: DataFrame, column: str) -> int:
         if column not in self._max_ids:
@@ -402,6 +426,12 @@ class Ledger:
             if status == SUCCESS and schema_json is not None:
                 self._schemas[record.target] = schema_json
 
+    def record_files(self, batch: Batch, task_id: int, record: TaskRecord, files: DataFrame) -> None:
+        """Append the files (``path, mtime, length``) that a task reads."""
+        known = {"batch_id": batch.batch_id, "task_id": task_id, "source": record.source, "target": record.target}
+        # A folder for each task, as loads that run side by side cannot append to one.
+        self._append(files.withColumns({k: F.lit(v) for k, v in known.items()}), f"{self.files_path}/load={task_id}", FILE_SCHEMA)
+
     def target_schema_json(self, target: str) -> str | None:
         """The schema JSON recorded by the latest successful load of ``target`` in a batch that did not fail."""
         if target not in self._schemas:

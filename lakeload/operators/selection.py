@@ -15,7 +15,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.columns import is_data_file, ts_lit
+from lakeload.functions.columns import MICROS_PER_DAY, folder_date, is_data_file, micros, ts_lit
+
+#: Files and windows meet in stretches of time of this length, so that they join on equal keys.
+_STRETCH = 31 * MICROS_PER_DAY
 
 
 def data_files(files: DataFrame) -> DataFrame:
@@ -54,3 +57,23 @@ def changed_folders(
     keys = list(folder_keys)
     changed = mtime_window_filter(files, start, end).select(*keys)
     return files.where(F.col("mtime") < ts_lit(end)).join(changed, keys, "left_semi")
+
+
+def in_windows(files: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each file (``path, mtime``, ...) with every window ``[window_start, window_end)`` that holds its mtime."""
+    stretches = F.sequence(F.floor(micros("window_start") / _STRETCH), F.floor((micros("window_end") - 1) / _STRETCH))
+    cut = windows.where("window_start < window_end").withColumn("stretch", F.explode(stretches))
+    inside = (F.col("mtime") >= F.col("window_start")) & (F.col("mtime") < F.col("window_end"))
+    return files.withColumn("stretch", F.floor(micros("mtime") / _STRETCH)).join(cut, "stretch").where(inside).drop("stretch")
+
+
+def missed_files(files: DataFrame, windows: DataFrame) -> DataFrame:
+    """Files (``path, folder, mtime``, ...) that no load of the given windows saw, and no later window will take.
+
+    A file lands at its mtime or, if that is later, on the date of its folder. A load saw the files of its window that
+    had landed before the window's end. What is newer than the last window is left to the next one.
+    """
+    last_end = windows.agg(F.max("window_end").alias("last_end"))
+    landed = F.greatest("mtime", folder_date("folder"))
+    seen = in_windows(files, windows).where(landed < F.col("window_end")).select("path")
+    return files.join(F.broadcast(last_end), F.col("mtime") < F.col("last_end")).drop("last_end").join(seen, "path", "left_anti")

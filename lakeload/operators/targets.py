@@ -1,8 +1,9 @@
 """Writing and reading target tables.
 
-Layout: ``<target>/delta_end_dt=<stamp>/curr_batch_id=<id>/part-*.parquet``. Both load modes write
-one new partition per load and touch nothing else; the writer uses dynamic partition overwrite,
-so retrying a batch replaces only its own partition. What a reader sees is decided by the ledger
+Layout: ``<target>/delta_end_dt=<stamp>/curr_batch_id=<id>/load_source=<source>/part-*.parquet``. Both
+load modes write one new partition per load and source and touch nothing else; the writer uses dynamic
+partition overwrite, so retrying a source's load replaces only the rows it wrote itself, also where
+several sources share the target. What a reader sees is decided by the ledger
 (``read_target``): a full refresh hides earlier loads without deleting them, so they remain
 recoverable until vacuum removes them after the retention period.
 
@@ -21,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions.columns import FULL_REFRESH
-from lakeload.operators.stamp import BATCH_COLUMN, PARTITION_COLUMNS, STAMP_COLUMN
-from lakeload.sources.discovery import path_exists
-from lakeload.sources.readers import glob_escape
+from lakeload.operators.stamp import BATCH_COLUMN, PARTITION_COLUMNS, SOURCE_COLUMN, STAMP_COLUMN
+from lakeload.sources.discovery import glob_escape, path_exists, qualified
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,23 @@ def source_row_count(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _write(df: DataFrame, target: str, add: bool = False) -> tuple[int, str, int]:
+#: The loads that this process has written, as folders. Clean-up deletes no others.
+_written_here: set[str] = set()
+
+
+def load_folder(target: str, stamp: str, batch_id: int) -> str:
+    return f"{target.rstrip('/')}/{STAMP_COLUMN}={stamp}/{BATCH_COLUMN}={int(batch_id)}"
+
+
+def written_here(folder: str) -> bool:
+    """Whether this process wrote the load in a (fully qualified) folder."""
+    return folder in _written_here
+
+
+def _write(df: DataFrame, target: str, source: str | None = None) -> tuple[int, str, int]:
     """Write a stamped load; returns ``(rows, stamp, batch_id)`` observed during the write.
 
-    ``add`` keeps what the batch's partition already holds, from another source of the same target.
+    ``source`` (a ``source_key``) gives the rows a partition of their own within the load.
     """
     missing = [c for c in PARTITION_COLUMNS if c not in df.columns]
     if missing:
@@ -60,33 +73,50 @@ def _write(df: DataFrame, target: str, add: bool = False) -> tuple[int, str, int
         F.max(STAMP_COLUMN).alias("stamp"),
         F.max(BATCH_COLUMN).alias("batch"),
     )
-    (
-        observed.write.mode("append" if add else "overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(target)
-    )
+    levels = [*PARTITION_COLUMNS]
+    if source is not None:
+        observed = observed.withColumn(SOURCE_COLUMN, F.lit(source))
+        levels.append(SOURCE_COLUMN)
+    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(target)
     got = obs.get
-    return int(got.get("rows") or 0), got.get("stamp") or "", int(got.get("batch") or 0)
+    rows, stamp, batch = int(got.get("rows") or 0), got.get("stamp") or "", int(got.get("batch") or 0)
+    if rows:
+        _written_here.add(qualified(df.sparkSession, load_folder(target, stamp, batch)))
+    return rows, stamp, batch
+
 
+def write_loads(df: DataFrame, target: str, source: str, loads: Sequence[tuple[str, int]]) -> dict[tuple[str, int], int]:
+    """Write the rows of many loads in one job, each to its own partition.
+
+    ``df`` has each row's ``delta_end_dt`` and ``curr_batch_id``, which ``loads`` lists. Returns the rows of
+    each load that has any, counted in the written files.
+    """
+    levels = [*PARTITION_COLUMNS, SOURCE_COLUMN]
+    stamped = df.withColumn(SOURCE_COLUMN, F.lit(source))
+    stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(target)
+    rows = read_partitions(df.sparkSession, target, T.StructType([]), loads, with_source=True).where(F.col(SOURCE_COLUMN) == source)
+    counts = {(r[0], r[1]): r[2] for r in rows.groupBy(*PARTITION_COLUMNS).count().collect()}  # one row for each load
+    _written_here.update(qualified(df.sparkSession, load_folder(target, stamp, batch)) for stamp, batch in counts)
+    return counts
 
-def write_append_partitioned(df: DataFrame, target: str, add: bool = False) -> LoadResult:
+
+def write_append_partitioned(df: DataFrame, target: str, source: str | None = None) -> LoadResult:
     """Append a stamped load as its own ``delta_end_dt``/``curr_batch_id`` partition.
 
-    Writing the same batch again replaces that partition only, unless ``add`` is set for a second
-    source of the same target. An empty load writes nothing.
+    Writing the same batch again replaces that partition only; with a ``source``, only that source's
+    rows in it. An empty load writes nothing.
     """
-    rows, stamp, batch = _write(df, target, add)
+    rows, stamp, batch = _write(df, target, source)
     return LoadResult(target, "APPEND", stamp, batch, rows)
 
 
-def write_full_refresh(df: DataFrame, target: str, add: bool = False) -> LoadResult:
+def write_full_refresh(df: DataFrame, target: str, source: str | None = None) -> LoadResult:
     """Write a new snapshot partition; the ledger then publishes it in place of earlier ones.
 
     Earlier snapshots stay on storage until vacuumed. An empty snapshot writes nothing, so the
-    previous snapshot stays current. ``add`` is for a second source of the same target.
+    previous snapshot stays current. With a ``source``, a repeated write replaces only its rows.
     """
-    rows, stamp, batch = _write(df, target, add)
+    rows, stamp, batch = _write(df, target, source)
     return LoadResult(target, FULL_REFRESH, stamp, batch, rows)
 
 
@@ -130,19 +160,33 @@ def list_target_files(spark: SparkSession, target: str, target_table: str | None
     )
 
 
+def _existing_loads(spark: SparkSession, target: str, loads: Sequence[tuple[str, int]]) -> list[str]:
+    """The folders of the given loads that exist; many are looked up in one listing of the target's stamps."""
+    folders = [load_folder(target, stamp, batch) for stamp, batch in loads]
+    if len(folders) <= 8:
+        return [f for f in folders if path_exists(spark, f)]
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{glob_escape(target.rstrip('/'))}/{STAMP_COLUMN}=*/{BATCH_COLUMN}=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    present = {"/".join(status.getPath().toString().rsplit("/", 2)[1:]) for status in found}
+    return [f for f in folders if "/".join(f.rsplit("/", 2)[1:]) in present]
+
+
 def read_partitions(
-    spark: SparkSession, target: str, schema: T.StructType, loads: Sequence[tuple[str, int]]
+    spark: SparkSession, target: str, schema: T.StructType, loads: Sequence[tuple[str, int]], with_source: bool = False
 ) -> DataFrame:
     """Rows of the given loads (stamp, batch id) under ``schema`` (plus the two partition columns).
 
-    Only these loads' folders are listed and opened; a load without rows has none.
+    Only these loads' folders are opened; a load without rows has none. ``with_source`` adds
+    ``load_source``, the key of the source that a row came from.
     """
     full = T.StructType(
         list(schema.fields)
-        + [T.StructField(STAMP_COLUMN, T.StringType(), True), T.StructField(BATCH_COLUMN, T.LongType(), True)]
+        + [
+            T.StructField(STAMP_COLUMN, T.StringType(), True),
+            T.StructField(BATCH_COLUMN, T.LongType(), True),
+            T.StructField(SOURCE_COLUMN, T.StringType(), True),
+        ]
     )
-    folders = [f"{target.rstrip('/')}/{STAMP_COLUMN}={stamp}/{BATCH_COLUMN}={int(batch)}" for stamp, batch in loads]
-    folders = [glob_escape(f) for f in folders if path_exists(spark, f)]
-    if not folders:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", target).parquet(*folders)
+    folders = [glob_escape(f) for f in _existing_loads(spark, target, loads)]
+    rows = spark.read.schema(full).option("basePath", target).parquet(*folders) if folders else spark.createDataFrame([], full)
+    return rows if with_source else rows.drop(SOURCE_COLUMN)

@@ -35,7 +35,7 @@ from lakeload.operators.ledger_state import current_batches, ledger_loads, live_
 from lakeload.operators.maintenance import rollback_batch, vacuum_retention
 from lakeload.operators.schema import evolve_schema, schema_from_json, schema_to_json
 from lakeload.operators.selection import changed_folders, mtime_window_filter
-from lakeload.operators.stamp import stamp_batch
+from lakeload.operators.stamp import SOURCE_COLUMN, source_key, stamp_batch
 from lakeload.operators.targets import (
     read_partitions,
     write_append_partitioned,
@@ -139,45 +139,57 @@ def stored_schema(ledger: Ledger, target: str) -> T.StructType | None:
     return schema_from_json(ledger.target_schema_json(target))
 
 
+def task_record(loc: TableLocation) -> TaskRecord:
+    spec = loc.spec
+    return TaskRecord(
+        source=loc.source,
+        target=loc.target or table_root("", spec.target_table),
+        task_name=spec.task_name or f"load_{spec.target_table}",
+        load_type=spec.effective_load_type,
+        source_system=spec.source_system,
+        source_database=spec.source_database,
+        key_column=spec.key_column,
+        target_system=spec.target_system,
+        target_database=spec.target_database,
+    )
+
+
 def ingest_table(
     spark: SparkSession,
     loc: TableLocation,
     batch: Batch,
     ledger: Ledger,
     now: datetime,
-    add: bool = False,
+    files: DataFrame | None = None,
+    part: str = "",
 ) -> TaskOutcome:
     """Load one table for the batch's window and record the task in the ledger.
 
     Picks files by mtime, reads each by its own header, aligns columns by name, checks the result
     against the target's stored schema, stamps it, and writes the load's partition. Any failure
-    is recorded as ``FAILED`` with target count 0; nothing is written for it. ``add`` keeps the rows
-    that another source has already loaded into the same target in this batch.
+    is recorded as ``FAILED`` with target count 0; nothing is written for it. Loading a source again
+    in the same batch replaces its own rows and leaves those of other sources of the target.
+
+    ``files`` (``path, folder, mtime, length``) are loaded instead of those of the window, and ``part``
+    tells several such loads of one source and batch apart.
     """
     spec = loc.spec
     target = loc.target
-    record = TaskRecord(
-        source=loc.source,
-        target=target or table_root("", spec.target_table),
-        task_name=spec.task_name or f"load_{spec.target_table}",
-        load_type=spec.effective_load_type,
-        source_system=spec.source_system,
-        source_database=spec.source_database,
-        key_column=spec.key_column,
-        target_system=spec.target_system,
-        target_database=spec.target_database,
-    )
+    source = source_key(loc.source) + part
+    record = task_record(loc)
     task_id = ledger.next_task_id()
     ledger.record_task(batch, task_id, record, STARTED, now)
     source_count = 0
     files_read = 0
-    files = probed = None
+    probed = None
     try:
         fmt = normalize_format(spec.format)
-        files = select_files(spark, loc, batch.window_start, batch.window_end).cache()
+        files = (select_files(spark, loc, batch.window_start, batch.window_end) if files is None else files).cache()
         probed = probe_schemas(files, fmt).cache()
         groups = group_files(probed)
         files_read = sum(len(g.paths) for g in groups)
+        if groups:
+            ledger.record_files(batch, task_id, record, files)
         data = scan_groups(spark, fmt, groups, spec.schema, **spec.options)
         if fmt == "csv" and spec.fail_on_header_conflict:
             conflicts = _header_conflicts(probed, files)
@@ -198,13 +210,9 @@ def ingest_table(
                                0, 0, None, 0)
         data, merged = evolve_schema(data, current)
         stamped = stamp_batch(data, batch.window_end, batch.batch_id)
-        before = _partition_rows(spark, target, batch) if add else 0
-        if spec.effective_load_type == "FULL_REFRESH":
-            result = write_full_refresh(stamped, target, add)
-        else:
-            result = write_append_partitioned(stamped, target, add)
-        source_count = result.rows_written
-        target_count = _partition_rows(spark, target, batch) - before
+        write = write_full_refresh if spec.effective_load_type == "FULL_REFRESH" else write_append_partitioned
+        source_count = write(stamped, target, source).rows_written
+        target_count = _partition_rows(spark, target, batch, source)
         ledger.record_task(
             batch, task_id, record, SUCCESS, now, source_count, target_count, schema_json=schema_to_json(merged)
         )
@@ -221,9 +229,10 @@ def ingest_table(
                 cached.unpersist()
 
 
-def _partition_rows(spark: SparkSession, target: str, batch: Batch) -> int:
-    """Rows actually present in the load's partition, counted from the written files."""
-    return read_partitions(spark, target, T.StructType([]), [(stamp_text(batch.window_end), batch.batch_id)]).count()
+def _partition_rows(spark: SparkSession, target: str, batch: Batch, source: str) -> int:
+    """Rows of a source actually present in the load's partition, counted from the written files."""
+    rows = read_partitions(spark, target, T.StructType([]), [(stamp_text(batch.window_end), batch.batch_id)], with_source=True)
+    return rows.where(F.col(SOURCE_COLUMN) == source).count()
 
 
 @dataclass(frozen=True)
@@ -257,8 +266,8 @@ def ingest_batch(
         by_target.setdefault(loc.target or number, []).append(number)
 
     def load_target(numbers: list[int]) -> list[tuple[int, TaskOutcome]]:
-        """Sources of one target load one after the other, each beside the rows of those before it."""
-        return [(n, ingest_table(spark, config.tables[n], batch, ledger, now, add=k > 0)) for k, n in enumerate(numbers)]
+        """Sources of one target load one after the other, so that each sees the columns the last one added."""
+        return [(n, ingest_table(spark, config.tables[n], batch, ledger, now)) for n in numbers]
 
     targets = sorted({loc.target for loc in config.tables if loc.target})
     workers = max(1, min(config.max_parallel_tables, len(by_target)))
@@ -319,19 +328,20 @@ def backfill_windows(
     return reports
 
 
-def read_target(spark: SparkSession, target: str, ledger: Ledger) -> DataFrame:
+def read_target(spark: SparkSession, target: str, ledger: Ledger, with_source: bool = False) -> DataFrame:
     """Open a target in its current published state, as the ledger describes it.
 
     Only loads of successful batches appear, and for full refreshes only the newest snapshot with
     rows and what was appended after it. The schema is the one recorded by the latest successful
     load, so older partitions read null for columns added since. Only the live loads' folders are
-    listed: superseded, failed and unfinished loads are never opened.
+    listed: superseded, failed and unfinished loads are never opened. ``with_source`` adds ``load_source``,
+    the ``source_key`` of each row's source.
     """
     batches, tasks = ledger.batches(), ledger.tasks()
     loads = ledger_loads(batches, tasks, [target])
     live = live_loads(batches, tasks, loads).select("delta_end_dt", "curr_batch_id").collect()
     schema = stored_schema(ledger, target) or T.StructType([])
-    return read_partitions(spark, target, schema, [tuple(r) for r in live])
+    return read_partitions(spark, target, schema, sorted({tuple(r) for r in live}), with_source)
 
 
 def window_ends_daily(first_end: datetime, last_end: datetime) -> list[datetime]:

@@ -10,7 +10,7 @@ must not read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def glob_escape(path: str) -> str:
+    """Spark treats explicit paths as glob patterns; escape the pattern characters of a real name."""
+    out = []
+    for ch in path:
+        if ch in "[]{}*?\\":
+            out.append("\\" + ch)
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
 def table_root(root: str, table: str) -> str:
     """``<root>/<table>``, whether or not the root ends in ``/``."""
     return f"{root.rstrip('/')}/{table}"
@@ -42,10 +53,10 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(root)
+        .load(glob_escape(root))
         .select("path", F.col("modificationTime").alias("mtime"), "length")
     )
-    qualified_root = _qualified(spark, root)
+    qualified_root = qualified(spark, root)
     rel = F.when(
         F.col("path").startswith(qualified_root + "/"),
         F.expr(f"substring(path, {len(qualified_root) + 2})"),
@@ -60,7 +71,13 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def row_path() -> Column:
+    """The path of the file that a scanned row comes from, written as ``file_inventory`` writes it."""
+    encoded = F.regexp_replace(F.input_file_name(), "^file:/+", "file:/")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form Spark reports paths in (``file:/...`` for local paths)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions.types import SchemaConflict, conform, merge_load_types, quoted, spark_type
+from lakeload.sources.discovery import glob_escape
 
 FORMATS = ("csv", "parquet", "orc", "json", "text", "xml")
 # Formats whose column names (and types) are read from each file's header line or footer.
@@ -269,17 +270,6 @@ def csv_options(**overrides) -> dict:
     return opts
 
 
-def glob_escape(path: str) -> str:
-    """Spark treats explicit paths as glob patterns; escape the pattern characters of a real name."""
-    out = []
-    for ch in path:
-        if ch in "[]{}*?\\":
-            out.append("\\" + ch)
-        else:
-            out.append(ch)
-    return "".join(out)
-
-
 def scan_group(spark: SparkSession, fmt: str, group: FileGroup, target: T.StructType, **options) -> DataFrame:
     """Scan one group of same-schema files and conform it to ``target`` (names and types)."""
     fmt = normalize_format(fmt)

@@ -14,7 +14,7 @@ from lakeload.operators.ledger import SUCCESS, Ledger, TaskRecord
 from lakeload.operators.maintenance import vacuum_retention
 from lakeload.operators.schema import union_by_name
 from lakeload.operators.targets import write_append_partitioned
-from lakeload.plans.ingest import BatchConfig, TableLocation, TableSpec, ingest_batch, read_target
+from lakeload.plans.ingest import BatchConfig, TableLocation, TableSpec, ingest_batch, ingest_table, read_target
 from lakeload.plans.ledger_reports import score_load_volumes
 from lakeload.sources.readers import scan_files
 from lakeload.streaming.stream import ingest_stream
@@ -53,11 +53,22 @@ def test_stream_loads_very_old_files(spark, tmp_path):
     assert counts == [1, 1]
 
 
-def test_second_source_adds_to_the_batch_partition(spark, tmp_path):
-    load = spark.createDataFrame([(1, "20240101000000", 7)], "id int, delta_end_dt string, curr_batch_id long")
-    write_append_partitioned(load, str(tmp_path / "t"))
-    write_append_partitioned(load.replace(1, 2, ["id"]), str(tmp_path / "t"), add=True)
-    assert {r.id for r in spark.read.parquet(str(tmp_path / "t")).collect()} == {1, 2}
+@pytest.mark.parametrize("retried", ["a", "b"])
+def test_retrying_one_source_of_a_shared_target_keeps_the_other(spark, tmp_path, retried):
+    sources = {}
+    for name in "ab":
+        folder = tmp_path / "in" / name
+        folder.mkdir(parents=True)
+        (folder / "1.csv").write_text(f"id,{name}\n{name}1,x\n{name}2,y\n")
+        os.utime(folder / "1.csv", (at(2).timestamp() - 60,) * 2)
+        sources[name] = TableLocation(TableSpec(name, "shared", "csv"), f"file:{tmp_path}/in/", f"file:{tmp_path}/out/")
+    ledger = Ledger(f"file:{tmp_path}/ledger", spark=spark)
+    batch = ledger.open_batch("load", now=at(2), run_by="test")
+    outcomes = [ingest_table(spark, sources[name], batch, ledger, at(2)) for name in ("a", "b", retried, retried)]
+    ledger.settle_batch(batch.batch_id, at(2))
+    assert [(o.source_count, o.target_count) for o in outcomes] == [(2, 2)] * 4
+    rows = read_target(spark, sources["a"].target, ledger, with_source=True).collect()
+    assert sorted((r.id, r.load_source.split("-")[0]) for r in rows) == [("a1", "a"), ("a2", "a"), ("b1", "b"), ("b2", "b")]
 
 
 def test_vacuum_keeps_targets_of_one_name_apart(spark, tmp_path):
@@ -147,8 +158,8 @@ def test_each_table_has_its_own_retention(spark, tmp_path):
             land(tmp_path, name, day)
         ingest_batch(spark, config, ledger, at(day))
     ingest_batch(spark, config, ledger, at(20))
-    assert len(list((tmp_path / "out" / "short").glob("*/*/*.parquet"))) == 1
-    assert len(list((tmp_path / "out" / "long").glob("*/*/*.parquet"))) == 3
+    assert len(list((tmp_path / "out" / "short").rglob("*.parquet"))) == 1
+    assert len(list((tmp_path / "out" / "long").rglob("*.parquet"))) == 3
 
 
 def test_batch_fails_when_a_ledger_write_fails(spark, tmp_path, monkeypatch):
@@ -165,7 +176,7 @@ def test_batch_fails_when_a_ledger_write_fails(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ledger, "record_task", broken)
     with pytest.raises(OSError, match="no space"):
         ingest_batch(spark, config, ledger, at(2))
-    assert not list((tmp_path / "out" / "t").glob("*/*/*.parquet"))
+    assert not list((tmp_path / "out" / "t").rglob("*.parquet"))
     monkeypatch.undo()
     ingest_batch(spark, config, ledger, at(3))
     assert [r.id for r in read_target(spark, config.tables[0].target, ledger).collect()] == ["2"]

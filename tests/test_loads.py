@@ -214,10 +214,10 @@ def test_reconcile_detects_a_file_removed_after_the_load(spark, zone):
     ingest_batch(spark, cfg, ledger, D(2024, 1, 21))
     target = cfg.tables[0].target
     assert all(r.matched for r in reconcile_targets(spark, [target], ledger).collect())
-    part = f"{target}/delta_end_dt=20240121000000/curr_batch_id=2"
-    for name in os.listdir(part):
-        if name.endswith(".parquet"):
-            os.remove(os.path.join(part, name))
+    for part, _, names in os.walk(f"{target}/delta_end_dt=20240121000000/curr_batch_id=2"):
+        for name in names:
+            if name.endswith(".parquet"):
+                os.remove(os.path.join(part, name))
     got = {r.batch_id: (r.source_count, r.file_rows, r.matched) for r in reconcile_targets(spark, [target], ledger).collect()}
     assert got == {1: (2, 2, True), 2: (1, 0, False)}
 
