@@ -29,6 +29,7 @@ from lakeload.functions.columns import (
     field_of,
     file_kind,
     folder_date,
+    is_data_file,
     micros,
     normalized_names,
     ts_lit,
@@ -591,14 +592,18 @@ def stream_restart_backlog(
     spark: SparkSession, tables_dir: str, last_run: datetime = STREAM_LAST_RUN, restart: datetime = STREAM_RESTART
 ) -> DataFrame:
     """What a stopped file stream picks up on restart: new paths and their lines, back-dated ones a
-    window would miss, and rewrites of loaded paths that it skips (it loads each path once)."""
+    window would miss, and rewrites of loaded paths that it skips (it loads each path once).
+
+    A version lands at its mtime or, if that is later, on the date of its drop folder."""
     tables = LandingTables(spark, tables_dir)
-    files = tables.staged_files
-    flag = F.col("file_name").startswith("_") | F.col("file_name").startswith(".") | (F.col("length") <= 0)
-    before1 = versions_as_of(files, last_run).select(
-        "path", F.col("mtime").alias("mtime1"), (~flag).alias("loaded")
-    )
-    before2 = versions_as_of(files, restart).select("path", "source_table", "file_id", "mtime", (~flag).alias("is_data"))
+    files = tables.staged_files.withColumn("landed", F.greatest("mtime", folder_date("folder")))
+    is_data = is_data_file() & F.col("columns").isNotNull()
+
+    def held_at(time: datetime) -> DataFrame:
+        return versions_as_of(files.where(F.col("landed") < ts_lit(time)))
+
+    before1 = held_at(last_run).select("path", F.col("mtime").alias("mtime1"), is_data.alias("loaded"))
+    before2 = held_at(restart).select("path", "source_table", "file_id", "mtime", is_data.alias("is_data"))
     both = before2.join(before1, "path", "left").withColumn("loaded", F.coalesce("loaded", F.lit(False)))
     new = both.where(~F.col("loaded") & F.col("is_data"))
     new_stats = _with_lines(new.select("file_id", "source_table", "mtime"), tables.staged_records).groupBy("source_table").agg(
@@ -621,11 +626,14 @@ def stream_restart_backlog(
 
 
 STREAM_BACKLOG_SQL = f"""
-WITH v1 AS (SELECT path, mtime AS mtime1, ({_DATA}) AS loaded FROM staged_files
-            WHERE mtime < TIMESTAMPTZ '2024-02-15 00:00:00+00'
+WITH f AS (SELECT *, greatest(mtime, timezone('UTC', try_strptime(nullif(regexp_replace(regexp_extract(folder,
+                  '^(\\d{{8}}|snap_\\d{{8}}|load_dt=\\d{{4}}-\\d{{2}}-\\d{{2}})$'), '[^0-9]', '', 'g'), ''), '%Y%m%d'))) AS landed
+           FROM staged_files),
+  v1 AS (SELECT path, mtime AS mtime1, ({_DATA} AND columns IS NOT NULL) AS loaded FROM f
+            WHERE landed < TIMESTAMPTZ '2024-02-15 00:00:00+00'
             QUALIFY row_number() OVER (PARTITION BY path ORDER BY mtime DESC, file_id DESC) = 1),
-  v2 AS (SELECT path, source_table, file_id, mtime, ({_DATA}) AS is_data FROM staged_files
-         WHERE mtime < TIMESTAMPTZ '2024-04-01 00:00:00+00'
+  v2 AS (SELECT path, source_table, file_id, mtime, ({_DATA} AND columns IS NOT NULL) AS is_data FROM f
+         WHERE landed < TIMESTAMPTZ '2024-04-01 00:00:00+00'
          QUALIFY row_number() OVER (PARTITION BY path ORDER BY mtime DESC, file_id DESC) = 1),
   j AS (SELECT v2.*, coalesce(v1.loaded, false) AS loaded, v1.mtime1 FROM v2 LEFT JOIN v1 USING (path)),
   n AS (SELECT file_id, count(*) AS n FROM staged_records GROUP BY 1),
@@ -813,6 +821,21 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TIMESTAMP_PARTS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
+def is_amount(text: Column) -> Column:
+    """Whether a trimmed text is a plain decimal number; false for null."""
+    return F.coalesce(text.rlike(AMOUNT_PATTERN), F.lit(False))
+
+
+def is_utc_time(text: Column) -> Column:
+    """Whether a trimmed text is a real UTC time in the exact layout ``yyyy-MM-dd HH:mm:ss``; false for null.
+
+    The time is built in UTC, so the session time zone's daylight-saving gaps play no part.
+    """
+    parts = [F.regexp_extract(text, TIMESTAMP_PARTS, i).try_cast("int") for i in range(1, 7)]
+    real = F.try_make_timestamp(*parts, F.lit("UTC")).isNotNull()
+    return F.coalesce(text.rlike(TIMESTAMP_PATTERN) & (parts[3] < 24) & (parts[5] < 60) & real, F.lit(False))
+
+
 def typed_cast_check(spark: SparkSession, tables_dir: str, source_table: str = "pmt_txn") -> DataFrame:
     """Check that CSV payment amounts and timestamps parse before a typed target is built.
 
@@ -825,19 +848,13 @@ def typed_cast_check(spark: SparkSession, tables_dir: str, source_table: str = "
     lines = _file_lines(tables.staged_records, files)
     amount = F.trim(field_of("fields", "columns", "amount"))
     ts = F.trim(field_of("fields", "columns", "txn_ts"))
-    amount_ok = amount.rlike(AMOUNT_PATTERN)
-    # A real UTC time: the exact layout, and a calendar date and clock time that exist (built in
-    # UTC, so the session time zone's daylight-saving gaps play no part).
-    parts = [F.regexp_extract(ts, TIMESTAMP_PARTS, i).try_cast("int") for i in range(1, 7)]
-    real = F.try_make_timestamp(*parts, F.lit("UTC"))
-    ts_ok = ts.rlike(TIMESTAMP_PATTERN) & (parts[3] < 24) & (parts[5] < 60) & real.isNotNull()
     checked = lines.select(
         "file_id",
         "fields",
         (amount.isNull() | (amount == "")).alias("amount_blank"),
-        F.coalesce(amount_ok, F.lit(False)).alias("amount_ok"),
+        is_amount(amount).alias("amount_ok"),
         (ts.isNull() | (ts == "")).alias("ts_blank"),
-        F.coalesce(ts_ok, F.lit(False)).alias("ts_ok"),
+        is_utc_time(ts).alias("ts_ok"),
     )
     seen = Observation()
     counted = checked.observe(

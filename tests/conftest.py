@@ -25,6 +25,7 @@ TABLES = (
     "batch_log",
     "task_log",
     "target_files",
+    "line_fixes",
 )
 
 
