@@ -96,7 +96,8 @@ def write_loads(df: DataFrame, target: str, source: str, loads: Sequence[tuple[s
     stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(target)
     rows = read_partitions(df.sparkSession, target, T.StructType([]), loads, with_source=True).where(F.col(SOURCE_COLUMN) == source)
     counts = {(r[0], r[1]): r[2] for r in rows.groupBy(*PARTITION_COLUMNS).count().collect()}  # one row for each load
-    _written_here.update(qualified(df.sparkSession, load_folder(target, stamp, batch)) for stamp, batch in counts)
+    root = qualified(df.sparkSession, target)
+    _written_here.update(load_folder(root, stamp, batch) for stamp, batch in counts)
     return counts
 
 
