@@ -39,6 +39,8 @@ SMALL = 12
 COUNTERS = 1 << 22
 #: A shingle that more classes have is dealt to several tasks.
 HOT = 2000
+#: So many texts are compared with one that comes right before them.
+PART = 500
 
 
 def permutations() -> tuple[np.ndarray, np.ndarray]:
@@ -93,12 +95,8 @@ def _signatures(shingle: int):
     return run
 
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
-
-
 def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of classes to compare first (a above b), and the large buckets' classes (id, bucket, centre)."""
+    """Pairs of classes to compare first (id, hub), and the large buckets' classes (id, bucket, centre)."""
     placed = classes.select("id", F.explode("bands").alias("bucket"))
     sizes = placed.groupBy(F.col("bucket").alias("_bucket")).agg(F.count("*").alias("size")).where("size > 1")
     placed = settled(placed.join(sizes, F.col("bucket") == F.col("_bucket")).drop("_bucket"))
@@ -112,7 +110,7 @@ def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         small.join(others, F.col("bucket") == F.col("_bucket")).where("id > other"),
     ]
     members = large.join(centres, F.col("bucket") == F.col("_bucket")).select("id", "bucket", F.col("other").alias("centre"))
-    return _ordered(pairs[0].select("id", "other").unionByName(pairs[1].select("id", "other"))), members
+    return pairs[0].select("id", F.col("other").alias("hub")).unionByName(pairs[1].select("id", F.col("other").alias("hub"))).distinct(), members
 
 
 def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -177,21 +175,21 @@ def _alike_prefixes(apart: DataFrame, docs: DataFrame, shingle: int, threshold:
         F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")
     )
     met = (F.col("hash") == F.col("other_hash")) & (F.col("part") == F.col("other_part"))
-    return _ordered(left.join(right, met & (F.col("group") != F.col("other_group")) & common).select("id", F.col("other_id").alias("other")))
+    return left.join(right, met & (F.col("group") != F.col("other_group")) & common).select("id", F.col("other_id").alias("hub")).distinct()
 
 
 def _confirm(shingle: int, threshold: tuple[int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare texts with their hub's, which comes right before them."""
+        hub = np.zeros(0, np.uint64)
         for batch in batches:
-            right = shingle_sets(batch.column(3), shingle)
-            right = (x for _, sets in right for x in sets)
-            alike = []
-            for _, sets in shingle_sets(batch.column(2), shingle):
-                for left in sets:
-                    other = next(right)
-                    common = len(np.intersect1d(left, other, assume_unique=True))
-                    alike.append(threshold[1] * common >= threshold[0] * (len(left) + len(other) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
+            first, alike = batch.column(2).to_pylist(), []
+            for row, sets in shingle_sets(batch.column(3), shingle):
+                for found, is_hub in zip(sets, first[row : row + len(sets)], strict=True):
+                    hub = found if is_hub else hub
+                    common = len(np.intersect1d(hub, found, assume_unique=True))
+                    alike.append(not is_hub and threshold[1] * common >= threshold[0] * (len(hub) + len(found) - common))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["id", "hub"]).filter(pa.array(alike, pa.bool_()))
 
     return run
 
@@ -210,9 +208,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, threshold: tu
     classes = settled(classes.select(*key, F.col("least.doc_id").alias("id"), "least.bands"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(docs.select(F.col("doc_id").alias("_a"), F.col("text").alias("text_a")), F.col("a") == F.col("_a"))
-        pairs = pairs.join(docs.select(F.col("doc_id").alias("_b"), F.col("text").alias("text_b")), F.col("b") == F.col("_b"))
-        return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(shingle, threshold), f"a {id_type}, b {id_type}")
+        """Links (a above b) of the pairs that are alike. A hub's text goes once to each PART of those to compare with it."""
+        parts = pairs.groupBy(F.col("hub").alias("_hub")).agg(F.ceil(F.count("*") / PART).alias("parts"))
+        placed = pairs.join(parts, F.col("hub") == F.col("_hub")).select("id", "hub", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+        hubs = placed.select(F.col("hub").alias("id"), "hub", "part").distinct()
+        texts = placed.unionByName(hubs).join(docs, F.col("id") == F.col("doc_id")).select("id", "hub", (F.col("id") == F.col("hub")).alias("first"), "text", "part")
+        texts = texts.repartition("hub", "part").sortWithinPartitions("hub", "part", F.desc("first")).drop("part")
+        links = texts.mapInArrow(_confirm(shingle, threshold), f"id {id_type}, hub {id_type}")
+        return links.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"))
 
     pairs, members = _candidates(classes)
     found = components(confirmed(pairs))
