@@ -7,7 +7,7 @@ per table, so it is collected to the driver, which runs the batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +26,14 @@ def batch_config(
     relocate: Callable[[str], str] = identity,
     run_by: str = "lakeload",
     fail_on_header_conflict: bool = True,
+    one_line_records: Collection[str] = (),
 ) -> BatchConfig:
     """The tables of one batch, in ``spec_id`` order, with their staging and target roots.
 
     ``relocate`` maps a configured root URI to where it is reachable from this cluster (a mount
     point, another scheme). A spec whose container has no target root gets ``target_root`` None
-    and fails when loaded.
+    and fails when loaded. CSV fields may hold line breaks, so a CSV file is read by one task; name the source
+    tables that never have any in ``one_line_records``, and their files are split over many.
     """
     specs = load_specs.where(F.col("batch_name") == batch_name).orderBy("spec_id").collect()
     roots = {}
@@ -54,6 +56,7 @@ def batch_config(
             task_name=s.task_name,
             fail_on_header_conflict=fail_on_header_conflict,
             retention_hours=s.retention_hours,
+            options={"multiLine": "false"} if s.source_table in one_line_records else {},
         )
         tables.append(
             TableLocation(

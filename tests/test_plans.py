@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from lakeload.operators.stamp import stamp_batch
 from lakeload.operators.targets import read_partitions, write_append_partitioned
+from lakeload.plans.config import batch_config
 from lakeload.sources.readers import scan_by_format
 
 
@@ -45,3 +46,20 @@ def test_target_read_prunes_to_live_partitions(spark):
     assert [f.split("/")[-3:-1] for f in read.inputFiles()] == [["delta_end_dt=20240121000000", "curr_batch_id=2"]]
     assert read.first().delta_end_dt == "20240121000000"
     assert [r.v for r in read.collect()] == [2]
+
+
+def test_a_large_csv_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    columns = ["spec_id", "container_key", "source_table", "target_table", "format", "load_type", "key_column", "source_system"]
+    columns += ["source_database", "target_system", "target_database", "task_name", "batch_name", "batch_desc"]
+    specs = spark.createDataFrame([(k, "c", name, name, "csv", *["x"] * 9, 1) for k, name in enumerate(("plain", "quoted"))], [*columns, "retention_hours"])
+    containers = spark.createDataFrame([("c", "staging", "in/"), ("c", "target", "out/")], "container_key string, role string, root_path string")
+    options = {t.spec.source_table: t.spec.options for t in batch_config(specs, containers, "x", one_line_records=["plain"]).tables}
+    (tmp_path / "big.csv").write_text("id,v\n" + "".join(f"{k},{'x' * 90}\n" for k in range(60_000)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        reads = {name: scan_by_format(spark, "csv", [f"file:{tmp_path}/big.csv"], **own) for name, own in options.items()}
+        assert reads["plain"].rdd.getNumPartitions() > 3 and reads["quoted"].rdd.getNumPartitions() == 1
+        assert all(df.count() == df.select("id").distinct().count() == 60_000 for df in reads.values())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
