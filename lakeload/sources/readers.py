@@ -9,6 +9,7 @@ scan assigns values by position from the first header it sees), so a read happen
    costs a few bytes per file, never a pass over the data.
 2. **Group** files with identical (names, types): drift produces a handful of variants, so the
    groups are few. Their paths (not rows) come back to the driver, as a file scan needs them anyway.
+   JSON lines have no header: Spark infers one schema from all of a load's files, which it splits over tasks.
 3. **Scan** each group with one native reader under its own schema, rename its columns to trimmed,
    lower-cased names, cast to the load's merged schema, and union the groups.
 
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 import csv
 import io
-import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -35,7 +35,7 @@ from lakeload.sources.discovery import glob_escape
 
 FORMATS = ("csv", "parquet", "orc", "json", "text", "xml")
 # Formats whose column names (and types) are read from each file's header line or footer.
-PROBED_FORMATS = ("csv", "parquet", "orc", "json", "text")
+PROBED_FORMATS = ("csv", "parquet", "orc", "text")
 
 PROBE_SCHEMA = "path string, columns array<string>, column_types array<string>"
 
@@ -141,44 +141,9 @@ def probe_one(path: str, fmt: str) -> tuple[list[str] | None, list[str] | None]:
         with _open(path) as f:
             schema = orc.ORCFile(f).schema
         return list(schema.names), [_arrow_type_name(t) for t in schema.types]
-    with _open_text(path) as lines:
-        if fmt == "csv":  # the whole first record; its quoted names may hold line breaks
-            header = next(csv.reader(lines), [])
-            return header, ["string"] * len(header)
-        types: dict = {}
-        for line in lines:  # any record may bring a column or a wider type
-            if line.strip():
-                types = _wider_json_type(types, _json_type(json.loads(line)))
-        return list(types), ["null" if t is None else _json_type_name(t) for t in types.values()] if types else None
-
-
-def _json_type(value):
-    """A JSON value's type: a dict of its fields' types, a list of its items' type, a name, or None for null."""
-    if isinstance(value, dict):
-        return {name: _json_type(part) for name, part in value.items()}
-    if isinstance(value, list):
-        return [reduce(_wider_json_type, map(_json_type, value), None)]
-    return {bool: "boolean", int: "bigint", float: "double", str: "string"}.get(type(value))
-
-
-def _wider_json_type(known, found):
-    """The type that holds the values of both."""
-    if known is None or found is None or known == found:
-        return found if known is None else known
-    if isinstance(known, dict) and isinstance(found, dict):
-        return known | {name: _wider_json_type(known.get(name), part) for name, part in found.items()}
-    if isinstance(known, list) and isinstance(found, list):
-        return [_wider_json_type(known[0], found[0])]
-    return "double" if known in ("bigint", "double") and found in ("bigint", "double") else "string"
-
-
-def _json_type_name(found) -> str:
-    """The Spark type of a JSON type; what is always null or empty is text."""
-    if isinstance(found, dict) and found:
-        return "struct<" + ",".join(f"`{name.replace('`', '``')}`:{_json_type_name(part)}" for name, part in found.items()) + ">"
-    if isinstance(found, list):
-        return f"array<{_json_type_name(found[0])}>"
-    return found or "string"
+    with _open_text(path) as lines:  # the whole first record; its quoted names may hold line breaks
+        header = next(csv.reader(lines), [])
+    return header, ["string"] * len(header)
 
 
 def _probe_batches(fmt: str):
@@ -292,16 +257,8 @@ def scan_group(spark: SparkSession, fmt: str, group: FileGroup, target: T.Struct
         if not any(t.startswith("other:") for t in (group.types or ())):
             reader = reader.schema(raw)
         df = (reader.parquet(*paths) if fmt == "parquet" else reader.orc(paths)).toDF(*names)
-    elif fmt == "json":
-        # JSON carries no timestamp or date type, so the target schema drives parsing, in UTC.
-        by_name = {f.name: f for f in target.fields}
-        # Keys are matched by the case they have in the file.
-        fields = [by_name.get(n, T.StructField(n, T.StringType(), True)) for n in names]
-        schema = T.StructType([T.StructField(c, f.dataType, True) for c, f in zip(group.columns, fields)])
-        df = spark.read.options(timeZone="UTC", **options).schema(schema).json(paths).toDF(*names)
     else:
-        df = spark.read.format(fmt).options(**options).load(paths)
-        df = df.toDF(*[c.strip().lower() for c in df.columns])
+        raise ValueError(f"{fmt} files are not read by their own header")
     present = set(df.columns)
     return df.select(
         *[
@@ -339,12 +296,44 @@ def scan_groups(
     target = merged_schema(groups, declared)
     if not groups:
         return spark.createDataFrame([], target)
+    if fmt == "json":
+        return _scan_json(spark, [p for g in groups for p in g.paths], declared, **options)
     if fmt not in PROBED_FORMATS:
         return _scan_unprobed(spark, fmt, [p for g in groups for p in g.paths], declared, **options)
     parts = [scan_group(spark, fmt, g, target, **options) for g in groups]
     return reduce(DataFrame.unionAll, parts)
 
 
+def _scan_json(
+    spark: SparkSession, paths: Sequence[str], declared: T.StructType | None, **options
+) -> DataFrame:
+    """JSON lines under the schema that Spark infers from all files, with declared types applied.
+
+    Keys that differ in case or padding only are one column, which takes the value that a line has. Objects that are
+    empty in every line, which Spark leaves out, are text. A line that is no JSON object keeps its text in Spark's
+    ``_corrupt_record``.
+    """
+    paths = [glob_escape(p) for p in sorted(paths)]
+    exact = spark.newSession()  # a session of its own, as its setting must not reach the caller's queries
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    found = exact.read.options(**options).json(paths).schema.fields
+    lines = spark.read.text(paths).where(F.trim("value") != "")
+    keys = {r[0] for r in lines.select(F.explode(F.json_object_keys("value"))).distinct().collect()}  # as many as columns
+    found += [T.StructField(key, T.StringType()) for key in sorted(keys - {f.name for f in found})]
+    types = {f.name.strip().lower(): f.dataType for f in declared.fields} if declared else {}
+    fixed, places = set(types), {name: [] for name in types}
+    for place, f in enumerate(found):
+        name = f.name.strip().lower()
+        places.setdefault(name, []).append(f"_{place}")
+        if name not in fixed:
+            types[name] = merge_load_types(types.get(name, f.dataType), f.dataType, name)
+    # JSON has no type for times, so the declared types drive parsing, in UTC.
+    record = T.StructType([T.StructField(f.name, types[f.name.strip().lower()]) for f in found])
+    parsed = lines.select(F.from_json("value", record, {"timeZone": "UTC", **options}).alias("record")).select("record.*")
+    parsed = parsed.toDF(*[f"_{place}" for place in range(len(found))])
+    return parsed.select(*[F.coalesce(*places[name], F.lit(None)).cast(t).alias(name) for name, t in types.items()])
+
+
 def _scan_unprobed(
     spark: SparkSession, fmt: str, paths: Sequence[str], declared: T.StructType | None, **options
 ) -> DataFrame:

@@ -172,3 +172,19 @@ def test_orc_files_with_reordered_columns(spark, folder):
     orc.write_table(pa.table({"id": pa.array([1], pa.int64()), "v": pa.array(["x"])}), p1)
     orc.write_table(pa.table({"v": pa.array(["y"]), "id": pa.array([2], pa.int64())}), p2)
     assert _rows(scan_by_format(spark, "orc", [p1, p2]), "id", "v") == [(1, "x"), (2, "y")]
+
+
+def test_json_keys_in_two_cases_are_one_column(spark, folder):
+    # Made-up records: keys change case within a file and between files, and one line is blank.
+    a = _write(f"{folder}/t/d1/a.json", '{"id":1,"v":"x"}\n\n{"ID":2}\n{"id":null,"Id":3}\n')
+    b = _write(f"{folder}/t/d2/b.json", '{"ID":4.5,"tags":["p"],"at":{"x.y":1}}\n')
+    df = scan_by_format(spark, "json", [a, b])
+    assert {f.name: f.dataType.simpleString() for f in df.schema.fields} == {"at": "struct<x.y:bigint>", "id": "double", "tags": "array<string>", "v": "string"}
+    assert _rows(df, "id") == [(1.0,), (2.0,), (3.0,), (4.5,)]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_json_line_that_is_no_record_keeps_its_text(spark, folder):
+    a = _write(f"{folder}/t/d1/a.json", '{"id":1}\n{"id":\n')  # the second line is cut on purpose
+    rows = scan_by_format(spark, "json", [a]).collect()
+    assert sorted((r["id"] or 0, r["_corrupt_record"]) for r in rows) == [(0, '{"id":'), (1, None)]
