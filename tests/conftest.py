@@ -26,6 +26,8 @@ TABLES = (
     "task_log",
     "target_files",
     "line_fixes",
+    "source_columns",
+    "erasure_requests",
 )
 
 
