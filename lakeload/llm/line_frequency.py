@@ -2,9 +2,9 @@
 
 A line is frequent if more than MIN_DOCUMENTS documents of its host and more than HOST_SHARE of them have it, or
 more than MANY_DOCUMENTS of them, however large the host is.
-Lines are compared by a hash of their words, in lower case. Frequent lines are taken out, and a document is
-rejected if less than LEAST_LEFT of its words remain, or if it fails the base rules: under 50 words, or over
-half of its words inside three-word sequences that it repeats.
+Lines are compared by a hash of their words, in lower case. Frequent lines are taken out, and what is left is judged: a
+document is rejected if under LEAST_WORDS words or under LEAST_LEFT of its words remain. So is one that fails the base
+rules as a whole: under LEAST_WORDS words, or over half of them inside three-word sequences that it repeats.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from lakeload.llm.frames import same
 MIN_DOCUMENTS = 10
 HOST_SHARE = 0.02
 MANY_DOCUMENTS = 1000
+LEAST_WORDS = 50
 LEAST_LEFT = 0.3
 _SPACE = " \t\n\x0b\x0c\r"
 _SPACES = r"[\x20\x09-\x0D]+"
@@ -83,9 +84,9 @@ def frequent_line_words(docs: DataFrame) -> DataFrame:
 
     lines = docs.select("doc_id", "host", F.posexplode(F.transform(lines_of(F.col("text")), described)).alias("pos", "line"))
     lines = lines.select("doc_id", "host", "pos", "line.hash", "line.n")
-    own = docs.select("host", F.explode(F.array_distinct(F.transform(lines_of(F.col("text")), lambda line: described(line)["hash"]))).alias("hash"))
-    hosts = docs.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("n_host"))
-    frequent = own.groupBy("host", "hash").agg(F.count("*").alias("n_documents")).where(F.col("n_documents") > MIN_DOCUMENTS)
+    own = docs.select("doc_id", "host", F.explode(F.array_distinct(F.transform(lines_of(F.col("text")), lambda line: described(line)["hash"]))).alias("hash"))
+    hosts = docs.groupBy(F.col("host").alias("_host")).agg(F.count_distinct("doc_id").alias("n_host"))
+    frequent = own.groupBy("host", "hash").agg(F.count_distinct("doc_id").alias("n_documents")).where(F.col("n_documents") > MIN_DOCUMENTS)
     frequent = frequent.join(hosts, F.col("host") == F.col("_host")).where(F.col("n_documents") > F.least(HOST_SHARE * F.col("n_host"), F.lit(MANY_DOCUMENTS)))
     frequent = frequent.select(F.col("host").alias("_host"), F.col("hash").alias("_hash"))
     found = lines.join(frequent, (F.col("host") == F.col("_host")) & (F.col("hash") == F.col("_hash")))
@@ -103,7 +104,19 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
     found = frequent_line_words(docs).withColumnRenamed("doc_id", "_id")
     counts = docs.select("doc_id", F.inline(F.array(text_counts(F.col("text")))))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("n_frequent_words", F.lit(0))
     judged = counts.join(found, same(counts["doc_id"], found["_id"]), "left").drop("_id")
-    return judged.withColumns({"base_failed": failed, "kept": ~failed & (left >= LEAST_LEFT * F.col("n_words"))})
+    return judged.withColumns({"base_failed": failed, "kept": ~failed & (left >= F.greatest(F.lit(LEAST_WORDS), LEAST_LEFT * F.col("n_words")))})
+
+
+def take_out_lines(docs: DataFrame, host: str = "source") -> DataFrame:
+    """doc_id, text, kept: every document without its frequent lines, and whether what is left passes.
+
+    Lines without a word go as well. Of rows that share a doc_id, one is returned.
+    """
+    judged = judge_documents(docs, host).select(F.col("doc_id").alias("_id"), "kept", "frequent_lines").dropDuplicates(["_id"])
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["doc_id"])
+    frequent = F.coalesce("frequent_lines", F.array().cast("array<int>"))
+    left = F.array_join(F.filter(lines_of(F.col("text")), lambda line, k: ~F.array_contains(frequent, k)), "\n")
+    return texts.join(judged, same(texts["doc_id"], judged["_id"])).select("doc_id", left.alias("text"), "kept")

@@ -158,6 +158,19 @@ def test_frequent_lines_of_a_host_are_taken_out(spark, docs, empty):
     assert line_frequency.judge_documents(empty).count() == 0
 
 
+def test_documents_are_judged_by_what_frequent_lines_leave(spark):
+    notice = " ".join(f"notice{i}" for i in range(30))
+    own = {k: "\n\n".join(" ".join(f"d{k}w{i}" for i in range(part, part + 20)) for part in range(0, 40 if k < 12 else 60, 20)) for k in range(24)}
+    rows = [(k, f"{text}\n{notice}", "a") for k, text in own.items()]
+    alone = (99, "\n".join(" ".join(f"r{k}w{i}" for i in range(20)) for k in range(4)), "b")
+    docs = spark.createDataFrame(rows + [alone] * 12, "doc_id long, text string, source string")  # one row stands there 12 times
+    judged = by_id(line_frequency.judge_documents(docs))
+    assert not any(r.base_failed for r in judged.values())
+    assert {k for k, r in judged.items() if r.kept} == {*range(12, 24), 99} and judged[99].frequent_lines is None
+    left = line_frequency.take_out_lines(docs).collect()
+    assert {r.doc_id: r.text for r in left} == {k: text.replace("\n\n", "\n") for k, text in own.items()} | {99: alone[1]} and len(left) == 25
+
+
 def test_frequent_lines_of_a_host_with_a_third_of_all_rows(spark):
     # the notice is in 1,100 of the large host's 60,000 documents: under 2 %
     notice = F.when((F.col("id") < 3300), "all rights reserved\n").otherwise("")
