@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>|<[!?/][^>]*>""", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_FORM_END = re.compile("</form", re.IGNORECASE)
 _PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 #: Elements within a line of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -34,6 +35,10 @@ ASIDE_NAMES = set(
 )
 MAIN_TAGS = {"article", "main"}
 MAIN_NAMES = {"article", "content", "entry", "main", "post", "story"}
+#: Names of what readers wrote; an article inside is theirs.
+READER_NAMES = set("comment comments disqus replies reply".split())
+#: Words of names that tell a state or a layout ("has-sidebar", "comments-open"), not what the element is.
+STATES = set("closed disabled enabled has hide is no off on open show with without".split())
 
 #: Labelled blocks: words, link density; the same of the block before and the block after; region (1 article,
 #: -1 other parts, 0 not marked); whether the block is main text.
@@ -83,6 +88,10 @@ LABELLED_BLOCKS = [
     (4, 0.0, 35, 0.0, 40, 0.0, 0, 1),
     (7, 0.0, 25, 0.0, 3, 0.0, 0, 1),
     (55, 0.0, 3, 1.0, 2, 1.0, 0, 1),
+    # unmarked parts: headings, short as they are, stand before running text
+    (2, 0.0, 1, 1.0, 40, 0.0, 0, 1),
+    (3, 0.0, 0, 0.0, 45, 0.0, 0, 1),
+    (2, 0.0, 50, 0.0, 35, 0.0, 0, 1),
     # unmarked parts: links, and short blocks among short ones
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0),
     (5, 0.9, 50, 0.0, 3, 1.0, 0, 0),
@@ -91,6 +100,9 @@ LABELLED_BLOCKS = [
     (2, 0.0, 4, 0.0, 3, 0.0, 0, 0),
     (6, 0.0, 3, 0.0, 2, 0.5, 0, 0),
     (4, 0.6, 6, 0.0, 0, 0.0, 0, 0),
+    (1, 0.0, 2, 1.0, 0, 0.0, 0, 0),
+    (1, 1.0, 0, 0.0, 45, 0.0, 0, 0),
+    (2, 1.0, 40, 0.0, 2, 1.0, 0, 0),
 ]
 
 
@@ -125,12 +137,32 @@ def is_main(tree: tuple | bool, block: tuple) -> bool:
     return tree
 
 
+def names_of(attributes: str) -> set[str]:
+    """The words of an element's class, id and role names. An article's own header ("entry-header") counts as the article."""
+    words: set[str] = set()
+    for found in _NAMES.findall(attributes) if "=" in attributes else ():
+        for name in "".join(found).split():
+            parts = {part.lower() for part in _PARTS.findall(name)}
+            if not parts & STATES:
+                words |= parts - {"header"} if parts & MAIN_NAMES else parts
+    return words
+
+
 def region_of(tag: str, attributes: str, outer: int) -> int:
-    """The region of an element: other parts stay so inside; an article's own header belongs to it."""
-    if outer < 0 or tag == "body":
+    """The region of an element: 1 article, 0 not marked, -1 other parts, -2 what readers wrote.
+
+    Other parts stay so inside, but for an article in them: whether it is one is left to its blocks' words and links.
+    An article's own header belongs to it.
+    """
+    if outer == -2 or tag == "body":
         return min(outer, 0)
-    names = {part.lower() for found in _NAMES.findall(attributes) for part in _PARTS.findall("".join(found))} if "=" in attributes else set()
-    if names & ASIDE_NAMES or tag in ASIDE_TAGS and not (tag == "header" and outer > 0):
+    names = names_of(attributes)
+    if names & READER_NAMES:
+        return -2
+    if outer < 0:
+        return 0 if tag in MAIN_TAGS and not names & ASIDE_NAMES else outer
+    own_header = tag == "header" and (outer > 0 or names & MAIN_NAMES)
+    if names & ASIDE_NAMES or tag in ASIDE_TAGS and not own_header:
         return -1
     return 1 if tag in MAIN_TAGS or names & MAIN_NAMES else outer
 
@@ -140,14 +172,14 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
     blocks: list[tuple[str, float, int]] = []
     open_tags: list[tuple[str, int, bool]] = []  # name, region, whether it is in a link
     parts: list[str] = []
-    region = linked = at = 0
+    region = linked = at = form_end = 0
     links = False
 
     def close_block() -> None:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            blocks.append((" ".join(words), min(1.0, linked / len(words)), region))
+            blocks.append((" ".join(words), min(1.0, linked / len(words)), max(region, -1)))
         parts.clear()
         linked = 0
 
@@ -191,7 +223,12 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
                 open_tags = [(name, part, False) for name, part, _ in open_tags if name != "a"]
             _, around, linking = open_tags[-1] if open_tags else ("", 0, False)
             linking = linking or tag == "a" and "href" in (found[3] or "").lower()
-            open_tags.append((tag, region_of(tag, found[3] or "", around), linking))
+            kind = tag
+            if tag == "form" and at > form_end:  # a form around most of the page is its frame, not a part of it
+                end = _FORM_END.search(page, at)
+                form_end = end.start() if end else len(page)
+                kind = "div" if 2 * (form_end - at) > len(page) else tag
+            open_tags.append((tag, region_of(kind, found[3] or "", around), linking))
         outer = open_tags[-1][1] if open_tags else 0
         if outer != region:
             close_block()

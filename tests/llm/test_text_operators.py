@@ -248,6 +248,25 @@ def test_main_text_leaves_out_other_parts(spark):
     assert found == {1: "Title\nFirst & last <b> line with one link.\nYes.", 2: "", 3: "", 4: "5 < 6 & so on" + " word" * 30}
 
 
+STORY = " ".join(f"word{i}" for i in range(40))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><form id=f1><div class=wrap><div class=menu><a href=/>Home</a></div><h1>The title</h1><p>{STORY}</p></div></form>",
+        f'<body><div class="layout has-sidebar"><article><h1>The title</h1><p>{STORY}</article><div class=sidebar><p>{STORY}</div></div>',
+        f'<body><article class="post comments-open"><h1>The title</h1><p>{STORY}</article><div class=comments><article><p>{STORY}</article></div>',
+        f'<body><article><header class="entry-header"><h1>The title</h1></header><p>{STORY}</article>',
+        f'<body><div class=promoted><article><h1>The title</h1><p>{STORY}</article><article><a href=/x>A teaser</a></article></div>',
+        f"<body><div><a href=/a>Home</a></div><div><a href=/b>News</a></div><div>The title</div><div>{STORY}</div><div><a href=/c>More</a></div><div><a href=/d>Next</a></div><div>Imprint</div>",
+    ],
+    ids=["form around the page", "layout name", "state name", "own header", "article in another part", "no names at all"],
+)
+def test_words_and_links_tell_the_article_apart(page):
+    assert main_text.main_text(page) == f"The title\n{STORY}"
+
+
 def test_text_deep_inside_a_link_counts_as_linked():
     page = "<a name=top><p>Before</p><a href=/n><div><div><div><div><h3>Another story</h3></div></div></div></div></a><p>After</p>"
     assert main_text.text_blocks(page) == [("Before", 0.0, 0), ("Another story", 1.0, 0), ("After", 0.0, 0)]
