@@ -379,16 +379,24 @@ FROM load_specs s
 
 
 def header_conflict_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drop folders whose files disagree on column names or order (exactly: case and spaces count).
+    """Set aside the drop folders whose files disagree on column names or order (exactly: case and spaces count).
 
-    Reading such a folder as one unit would silently swap values; loads fail the folder instead.
+    Reading such a folder as one unit would silently swap values. The files of these folders go to a quarantine table
+    (``file_id, path, columns``, by source table and folder), so that a load can leave them out until they are mended.
     """
     files = data_files(LandingTables(spark, tables_dir).staged_files).where(F.col("columns").isNotNull())
-    return (
-        files.groupBy("source_table", "folder")
-        .agg(F.count("file_id").alias("n_files"), F.size(F.collect_set("columns")).cast("bigint").alias("n_headers"))
-        .where(F.col("n_headers") > 1)
-    )
+    return quarantine_conflicts(files, work_dir(spark, "header-conflicts"))
+
+
+def quarantine_conflicts(files: DataFrame, quarantine: str) -> DataFrame:
+    """Write the files of folders with several headers to ``quarantine``; returns those folders and their counts."""
+    folder = ["source_table", "folder"]
+    counts = F.size(F.collect_set("columns"))
+    mixed = files.groupBy(*folder).agg(counts.alias("n")).where("n > 1").select(F.struct(*folder).alias("mixed"))
+    held = files.join(mixed, F.struct(*folder).eqNullSafe(F.col("mixed")), "left_semi").select(*folder, "file_id", "path", "columns")
+    held.write.mode("overwrite").parquet(quarantine)
+    held = files.sparkSession.read.schema(held.schema).parquet(quarantine)
+    return held.groupBy(*folder).agg(F.count("file_id").alias("n_files"), counts.cast("bigint").alias("n_headers"))
 
 
 HEADER_CONFLICTS_SQL = f"""

@@ -12,6 +12,7 @@ from lakeload.operators import targets
 from lakeload.operators.corrections import erase_values
 from lakeload.operators.targets import read_partitions, write_loads
 from lakeload.plans.rewritten_files import load_replacing
+from lakeload.plans.staging_reports import quarantine_conflicts
 from lakeload.plans.typed_tables import load_typed, typed
 
 LOADS = [("20240201000000", 1), ("20240301000000", 2), ("20240401000000", 3)]
@@ -95,3 +96,11 @@ def test_lines_that_do_not_fit_are_set_aside_whole(spark, tmp_path):
         assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == loaded
         reasons = sorted((r.file_id, r.reason) for r in spark.read.parquet(aside).collect())
         assert reasons == [(1, "n, d"), *([(2, "field count")] * 2 if whole else [])]
+
+
+def test_folders_with_several_headers_are_quarantined(spark, tmp_path):
+    rows = [("t", "d1", 1, ["a", "b"]), ("t", "d1", 2, ["b", "a"]), ("t", "d2", 3, ["a", "b"]), ("t", None, 4, ["a"]), ("t", None, 5, ["A"]), ("u", "d1", 6, ["a"])]
+    files = spark.createDataFrame(rows, "source_table string, folder string, file_id bigint, columns array<string>").withColumn("path", F.col("file_id").cast("string"))
+    report = quarantine_conflicts(files, f"file:{tmp_path}/q").collect()
+    assert sorted((r.folder or "", r.n_files, r.n_headers) for r in report) == [("", 2, 2), ("d1", 2, 2)]
+    assert sorted(r.file_id for r in spark.read.parquet(f"file:{tmp_path}/q").collect()) == [1, 2, 4, 5]
