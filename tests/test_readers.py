@@ -188,3 +188,24 @@ def test_json_line_that_is_no_record_keeps_its_text(spark, folder):
     a = _write(f"{folder}/t/d1/a.json", '{"id":1}\n{"id":\n')  # the second line is cut on purpose
     rows = scan_by_format(spark, "json", [a]).collect()
     assert sorted((r["id"] or 0, r["_corrupt_record"]) for r in rows) == [(0, '{"id":'), (1, None)]
+
+
+def _tasks(spark, group, read):
+    """The tasks that ``read`` makes Spark run."""
+    spark.sparkContext.setJobGroup(group, group)
+    read()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return sum(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+@pytest.mark.parametrize("fmt, text", [("json", '{"id": 1}\n'), ("csv", "id\n1\n")])
+def test_many_files_are_listed_and_read_by_few_tasks(spark, folder, fmt, text):
+    # Made-up one-line files; half of the names have brackets.
+    paths = [_write(f"{folder}/t/part {i}{' [1]' * (i % 2)}.{fmt}", text) for i in range(200)]
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    rows = []
+    assert _tasks(spark, f"many-{fmt}", lambda: rows.extend(scan_by_format(spark, fmt, paths).collect())) < 150
+    assert [int(r.id) for r in rows] == [1] * 200
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
