@@ -81,7 +81,8 @@ def load_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         def measured(name: str, wanted: T.DataType) -> Column:
             value = quoted(name)
             filled = F.count(F.nullif(value, F.lit("")) if isinstance(wanted, T.StringType) else value)
-            total = F.sum(value).cast("double") if isinstance(wanted, T.NumericType) else F.lit(None).cast("double")
+            exact = value.cast("decimal(20,0)") if isinstance(wanted, T.IntegralType) else value  # sums of large keys pass 64 bits
+            total = F.sum(exact).cast("double") if isinstance(wanted, T.NumericType) else F.lit(None).cast("double")
             return F.struct(filled.alias("n"), total.alias("total"))
 
         schema = T.StructType([T.StructField(name, wanted) for name, wanted in types.items()])

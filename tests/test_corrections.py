@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from lakeload.operators.corrections import erase_values
 from lakeload.operators.targets import read_partitions, write_loads
 from lakeload.plans.rewritten_files import load_replacing
 from lakeload.plans.staging_reports import quarantine_conflicts
-from lakeload.plans.typed_tables import load_typed, typed
+from lakeload.plans.typed_tables import load_typed, load_typed_tables, typed
 
 LOADS = [("20240201000000", 1), ("20240301000000", 2), ("20240401000000", 3)]
 
@@ -104,3 +105,20 @@ def test_folders_with_several_headers_are_quarantined(spark, tmp_path):
     report = quarantine_conflicts(files, f"file:{tmp_path}/q").collect()
     assert sorted((r.folder or "", r.n_files, r.n_headers) for r in report) == [("", 2, 2), ("d1", 2, 2)]
     assert sorted(r.file_id for r in spark.read.parquet(f"file:{tmp_path}/q").collect()) == [1, 2, 4, 5]
+
+
+def test_totals_of_large_keys_pass_64_bits(spark, tmp_path):
+    # A made-up source of one file, whose two keys are each near the largest bigint.
+    tables = {
+        "containers": ("container_key string, role string, root_path string", [("c", "target", "out")]),
+        "load_specs": ("spec_id bigint, container_key string, source_table string, target_table string, format string", [(1, "c", "t", "fact", "orc")]),
+        "source_columns": ("column_id bigint, spec_id bigint, position int, column_name string, data_type string", [(1, 1, 1, "id", "bigint")]),
+        "staged_files": (
+            "file_id bigint, container_key string, source_table string, path string, file_name string, length bigint, mtime timestamp, columns array<string>",
+            [(1, "c", "t", "t/a.orc", "a.orc", 1, datetime(2024, 1, 1), ["id"])],
+        ),
+        "staged_records": ("file_id bigint, fields array<string>", [(1, ["9000000000000000000"]), (1, ["8000000000000000000"])]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [tuple(r)[3:] for r in load_typed_tables(spark, str(tmp_path)).collect()] == [(2, 0, 1.7e19)]
