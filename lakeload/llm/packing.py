@@ -16,38 +16,40 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from lakeload.llm import words as W
 from lakeload.llm.content_shards import with_shards
 from lakeload.llm.frames import texts_by_id
-from lakeload.llm.token_table import TokenTable
+from lakeload.llm.token_table import TokenTable, ragged
+from lakeload.llm.word_parts import PartEncoder
 
 LENGTH = 2048
 SHARD_BYTES = 8_000_000
 K1, B = 1.2, 0.75
-_tables: dict[int, TokenTable] = {}
+#: So many parts of texts are remembered.
+KNOWN_PARTS = 500_000
+_tables: dict[int, tuple[PartEncoder, TokenTable]] = {}
 
 
-def token_table(tokenizer: str) -> TokenTable:
-    """Token ids of white-space separated words, kept while a worker lives. tokenizer: its JSON.
+def token_table(tokenizer: str) -> tuple[PartEncoder, TokenTable]:
+    """Token ids of parts of texts, kept while a worker lives. tokenizer: its JSON.
 
     This gives the ids of whole texts for tokenizers that drop white space and split there.
     """
     key = hash(tokenizer)
     if key not in _tables:
-        encode = Tokenizer.from_str(tokenizer).encode_batch_fast
+        encoder = PartEncoder(tokenizer)
         _tables.clear()
-        _tables[key] = TokenTable(lambda pieces: [x.ids for x in encode([p.decode() for p in pieces], add_special_tokens=False)], 1_200_000)
+        _tables[key] = encoder, TokenTable(encoder.ids, KNOWN_PARTS)
     return _tables[key]
 
 
-def token_ids(texts: pa.Array, table: TokenTable, end_id: int) -> list[np.ndarray]:
+def token_ids(texts: pa.Array, encoder: PartEncoder, table: TokenTable, end_id: int) -> list[np.ndarray]:
     """Each text's token ids, with end_id behind them."""
     out = []
     for _, joined, offsets in W.slices(texts):
         data = joined.tobytes()
-        found = [data[a:b].split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+        found = [encoder.cut(data[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
         ids, sizes = table.ids([x for pieces in found for x in pieces])
         ends = np.append(0, np.cumsum(sizes))[np.cumsum([len(x) for x in found])]
         out += [np.append(x, end_id) for x in np.split(ids, ends)[:-1]]
@@ -68,14 +70,23 @@ def neighbour_search(texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]
     weight = rarity[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * counts[row] / max(counts.mean(), 1)))
     by_row = np.argsort(row, kind="stable")
     by_row = by_row[spread[term[by_row]] > 1]
+    # Words of many texts have a row of weights over all texts, which is far faster to add up than a list.
+    common = np.flatnonzero(spread > max(len(texts) / 8, 1))
+    place = np.full(len(terms), -1)
+    place[common] = np.arange(len(common))
+    dense = np.zeros((len(common), len(texts)))
+    listed = place[term] >= 0
+    dense[place[term[listed]], row[listed]] = weight[listed]
     firsts = np.searchsorted(row[by_row], np.arange(len(texts) + 1))
 
     def search(seed: int, free: np.ndarray) -> np.ndarray:
         query = term[by_row[firsts[seed] : firsts[seed + 1]]]
         if not len(query):
             return np.zeros(0, np.int64)
-        found = np.concatenate([np.arange(starts[t], starts[t + 1]) for t in query])
-        scores = np.bincount(row[found], weight[found], len(texts)) * free
+        places = place[query]
+        rare = query[places < 0]
+        found = ragged(starts[rare], spread[rare])
+        scores = (np.bincount(row[found], weight[found], len(texts)) + dense[places[places >= 0]].sum(0)) * free
         best = np.flatnonzero(scores)
         return best[np.argsort(-scores[best], kind="stable")]
 
@@ -120,7 +131,7 @@ def _pack_shard(tokenizer, end_id: int, length: int):
     def run(shard: pa.Table) -> pa.Table:
         shard = shard.combine_chunks().sort_by("doc_id")
         texts = shard.column("text").combine_chunks()
-        ids = token_ids(texts, token_table(tokenizer.value), end_id)
+        ids = token_ids(texts, *token_table(tokenizer.value), end_id)
         pieces = np.array(pack([len(x) for x in ids], neighbour_search(texts), length), np.int64)
         document, start, size, sequence, offset = pieces.T
         return pa.table(

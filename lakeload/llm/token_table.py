@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -13,6 +14,18 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
+class _Numbers(dict):
+    """Numbers pieces from 0 in the order in which they are first looked up."""
+
+    def __init__(self):
+        self.new: list = []
+
+    def __missing__(self, piece) -> int:
+        number = self[piece] = len(self)
+        self.new.append(piece)
+        return number
+
+
 class TokenTable:
     """Remembers the ids of up to `limit` distinct pieces (and those of one call), then starts afresh."""
 
@@ -21,24 +34,21 @@ class TokenTable:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict = {}
+        self.known = _Numbers()
         self.flat = np.zeros(0, np.int32)
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
 
     def ids(self, pieces: list) -> tuple[np.ndarray, np.ndarray]:
         """(the pieces' ids, laid end to end; how many ids each piece has)."""
-        if len(self.known) > self.limit:
+        if len(self.known) > self.limit or len(self.known) > len(self.sizes):  # or the last call failed
             self.clear()
-        index = list(map(self.known.get, pieces))
-        new = list({piece for piece, k in zip(pieces, index, strict=True) if k is None}) if None in index else []
-        if new:
-            found = self.encode(new)
+        index = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        if self.known.new:
+            found = self.encode(self.known.new)
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((x for ids in found for x in ids), np.int32, int(sizes.sum()))
-            self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new)), strict=True))
+            flat = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
             self.starts = np.append(self.starts, len(self.flat) + np.cumsum(sizes) - sizes)
             self.flat, self.sizes = np.append(self.flat, flat), np.append(self.sizes, sizes)
-            index = [self.known[piece] if k is None else k for piece, k in zip(pieces, index, strict=True)]
-        index = np.array(index, np.int64)
+            self.known.new = []
         return self.flat[ragged(self.starts[index], self.sizes[index])], self.sizes[index]

@@ -211,6 +211,20 @@ def test_packing_keeps_every_token_once(docs, empty, texts):
     assert packing.pack_documents(empty, source).count() == 0
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+def test_words_that_share_their_parts_are_encoded_once():
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        source = file.read()
+    encoder, table = packing.token_table(source)
+    table.clear()
+    texts = ["Café café, (CAFÉ) \t", "it's IT'S ,'s 'tis", "12 ’“…", "<|endoftext|>a", "İ Σς ½ e\u0301", ""]  # made up for the test
+    ids = packing.token_ids(pa.array(texts), encoder, table, 1)
+    assert [x.tolist() for x in ids] == [[*x.ids, 1] for x in Tokenizer.from_str(source).encode_batch(texts, add_special_tokens=False)]
+    table.clear()
+    packing.token_ids(pa.array(["word Word, (WORD) word. WORD,"]), encoder, table, 1)
+    assert set(table.known) == {"word", ",", "(", ")", "."}
+
+
 def test_neighbours_are_searched_by_all_shared_words():
     rare, common = " ".join(f"r{i}" for i in range(16)), " ".join(f"c{i}" for i in range(80))
     texts = [f"{rare} {common}", rare, common, common, *(f"z{i} z{i + 1}" for i in range(20))]
