@@ -69,15 +69,16 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> QualityModel:
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     outputs = np.zeros((DIMENSIONS, 2), np.float32)
-    ids, shares, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)], [np.zeros(1, np.int64)]
-    for _, joined, offsets in W.slices(texts):  # few large arrays, whose memory goes back after training
+    all_ids, all_shares, sizes = np.zeros(0, np.int32), np.zeros(0, np.float32), [np.zeros(1, np.int64)]
+    for _, joined, offsets in W.slices(texts):
         buckets, rows = features(joined, offsets)
         keys, counts = np.unique(rows * BUCKETS + buckets, return_counts=True)
-        ids.append((keys % BUCKETS).astype(np.int32))
-        shares.append((counts / np.bincount(rows)[keys // BUCKETS]).astype(np.float32))
+        # Two large arrays that grow in place: no second copy is made, and their memory goes back after training.
+        for kept, more in ((all_ids, keys % BUCKETS), (all_shares, counts / np.bincount(rows)[keys // BUCKETS])):
+            kept.resize(len(kept) + len(more), refcheck=False)
+            kept[len(kept) - len(more) :] = more
         sizes.append(np.bincount(keys // BUCKETS, minlength=len(offsets) - 1))
-    all_ids, all_shares, ends = np.concatenate(ids), np.concatenate(shares), np.cumsum(np.concatenate(sizes))
-    del ids, shares
+    ends = np.cumsum(np.concatenate(sizes))
     steps, step = EPOCHS * len(texts), 0
     for _ in range(EPOCHS):
         for k in rng.permutation(len(texts)):

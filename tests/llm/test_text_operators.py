@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import tracemalloc
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -225,6 +226,20 @@ def test_words_that_share_their_parts_are_encoded_once():
     assert set(table.known) == {"word", ",", "(", ")", "."}
 
 
+def test_training_keeps_the_features_of_its_texts_once(monkeypatch):
+    monkeypatch.setattr(quality.W, "SLICE_BYTES", 1 << 14)
+    monkeypatch.setattr(quality, "EPOCHS", 1)
+    rng = random.Random(9)
+    texts = pa.array(["".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=3000)) for _ in range(1500)])  # made up for the test
+    sizes = [len(np.unique(quality.features(*quality.W.utf8(texts.slice(k, 1)))[0])) for k in range(0, 1500, 50)]
+    tracemalloc.start()
+    quality.train(texts, np.arange(1500) % 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    model = quality.BUCKETS * quality.DIMENSIONS * 4
+    assert peak < 1.3 * 8 * 1500 * np.mean(sizes) + 2.5 * model
+
+
 def test_neighbours_are_searched_by_all_shared_words():
     rare, common = " ".join(f"r{i}" for i in range(16)), " ".join(f"c{i}" for i in range(80))
     texts = [f"{rare} {common}", rare, common, common, *(f"z{i} z{i + 1}" for i in range(20))]
