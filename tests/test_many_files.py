@@ -8,8 +8,8 @@ from datetime import datetime, timezone
 from lakeload.operators.ledger import Ledger
 from lakeload.operators.targets import write_loads
 from lakeload.plans.ingest import BatchConfig, TableLocation, TableSpec, read_target
-from lakeload.sources.discovery import file_inventory, stream_session
-from lakeload.sources.readers import probe_schemas
+from lakeload.sources.discovery import file_inventory, listing_tasks, stream_session
+from lakeload.sources.readers import probe_schemas, scan_files
 from lakeload.streaming import audited, stream
 
 NOW = datetime(2024, 2, 1, tzinfo=timezone.utc)
@@ -54,3 +54,31 @@ def test_loads_written_again_replace_only_their_own_partitions(spark, tmp_path):
     rows = spark.createDataFrame([(i, *loads[i % 2]) for i in range(10)], "id bigint, delta_end_dt string, curr_batch_id bigint")
     assert write_loads(rows, target, "a", loads) == {loads[0]: 5, loads[1]: 5}
     assert write_loads(rows.where("id = 1"), target, "a", loads) == {loads[0]: 5, loads[1]: 1}
+
+
+def test_many_small_files_are_read_by_few_tasks_and_each_row_once(spark, tmp_path):
+    land(tmp_path / "in" / "d1", [f"{n}.csv" for n in range(600)])
+    rows = scan_files(spark, "csv", file_inventory(spark, f"{tmp_path}/in"))
+    assert rows.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted(int(r.id) for r in rows.collect()) == list(range(600))
+
+
+def test_listings_are_not_kept_for_later_readers(spark):
+    kept = "spark.sql.hive.filesourcePartitionFileCacheSize"
+    before = spark.conf.get(kept)
+    with listing_tasks(spark):
+        assert spark.conf.get(kept) == "0"
+    assert spark.conf.get(kept) == before
+
+
+def test_json_types_are_inferred_only_if_some_are_not_declared(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"ID": 1, "v": "x"}\n{"id": 2}\n')
+    files = spark.createDataFrame([(f"file:{tmp_path}/a.json",)], "path string")
+    jobs = []
+    for schema in ("id bigint, v string", "id bigint"):
+        spark.sparkContext.setJobGroup(schema, schema)
+        rows = scan_files(spark, "json", files, spark.createDataFrame([], schema).schema)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(schema)))
+        assert sorted((r.id, r.v) for r in rows.collect()) == [(1, "x"), (2, None)]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] < jobs[1]
