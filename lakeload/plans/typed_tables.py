load_typed_tables: type each value once, count while writing

Symptom: a typed load read its lines twice and then both tables it had written, and most of its time went into typing the same values again.
Evidence: Spark evaluated every header lookup and cast for the filter and again for the rows, in the write of the target and in that of the quarantine; for card authorizations, which all fit, the second write alone took 41 CPU seconds to find nothing.
Fix: the writes count loaded values, totals and unfit lines as they go, ahead of the filter, so values are typed once per pass and nothing written is read back. Lines are read a second time only if some must be set aside.
Effect: at 1 GB of input CPU 3038 -> 897 s, shuffle 1.88 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.24 GB, longest task 49 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 14368 -> 3289 s, shuffle 11.33 -> 11.33 GB, spill 0.00 -> 0.00 GB, read 28.49 -> 19.51 GB, longest task 186 -> 35 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2553 -> 868 s, shuffle 1.88 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.46 GB, longest task 65 -> 13 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,14 @@ DATE, TIME, TRUTH = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", r"\A[0-9]{4}-[0-9]{2}-[0-
 FIELD_COUNT = "field count"
 
 
+class ColumnCounts(NamedTuple):
+    """What a load did with one column: values loaded that are neither null nor empty, lines set aside for it, and the sum of its numbers."""
+
+    n_loaded: int
+    n_unfit: int
+    total: float | None
+
+
 def _layout(wanted: T.DataType) -> str:
     """The pattern of texts that may stand for a value of a type; numbers have no more decimals than the type."""
     if isinstance(wanted, T.NumericType):
@@ -43,20 +52,41 @@ def typed(text: Column, wanted: T.DataType) -> tuple[Column, Column]:
     return value, trimmed.isNotNull() & value.isNull()
 
 
-def load_typed(lines: DataFrame, types: Mapping[str, T.DataType], target: str, quarantine: str, whole_lines: bool) -> None:
+def load_typed(lines: DataFrame, types: Mapping[str, T.DataType], target: str, quarantine: str, whole_lines: bool) -> dict[str, ColumnCounts]:
     """Write the lines (``file_id, columns, fields``) that fit to ``target``, and all others to ``quarantine``.
 
     Values are found by their file's own header. With ``whole_lines``, a line must have as many fields as its header. The
-    quarantine keeps ``file_id, columns, fields``, the columns that are ``unfit``, and the ``reason`` in words.
+    quarantine keeps ``file_id, columns, fields``, the columns that are ``unfit``, and the ``reason`` in words. The writes
+    count the values of each column as they go, so neither table is read again, nor are the lines if all of them fit.
     """
-    parts = {name: typed(field_of("fields", "columns", name.strip().lower()), wanted) for name, wanted in types.items()}
+    line = ["file_id", "columns", "fields"]
+    texts = lines.select(*line, *[field_of("fields", "columns", name.strip().lower()).alias(f"text.{name}") for name in types])
+    parts = {name: typed(quoted(f"text.{name}"), wanted) for name, wanted in types.items()}
     unfit = F.filter(F.array(*[F.when(bad, F.lit(name)) for name, (_, bad) in parts.items()]).cast("array<string>"), lambda name: name.isNotNull())
     uneven = (F.size("fields") != F.size("columns")) & F.lit(whole_lines)
-    judged = lines.withColumns({"unfit": unfit, "uneven": uneven})
+    judged = texts.select(*line, unfit.alias("unfit"), uneven.alias("uneven"), *[value.alias(f"value.{name}") for name, (value, _) in parts.items()])
     fits = (F.size("unfit") == 0) & ~F.col("uneven")
-    judged.where(fits).select(*[value.alias(name) for name, (value, _) in parts.items()]).write.mode("overwrite").parquet(target)
-    reason = F.concat_ws(", ", F.when(F.col("uneven"), FIELD_COUNT), "unfit")
-    judged.where(~fits).select("file_id", "columns", "fields", "unfit", reason.alias("reason")).write.mode("overwrite").parquet(quarantine)
+
+    def measured(name: str, wanted: T.DataType) -> list[Column]:
+        value = F.when(fits, quoted(f"value.{name}"))
+        filled = F.count_if(value != "" if isinstance(wanted, T.StringType) else value.isNotNull()).alias(f"filled.{name}")
+        exact = value.cast("decimal(20,0)") if isinstance(wanted, T.IntegralType) else value  # sums of large keys pass 64 bits
+        return [filled, F.sum(exact).cast("double").alias(f"total.{name}")] if isinstance(wanted, T.NumericType) else [filled]
+
+    # Counting all lines before they are filtered also has Spark type each value once, not again for the filter.
+    loading, rejecting = Observation(), Observation()
+    counted = judged.observe(loading, F.count_if(~fits).alias("aside"), *[count for name, wanted in types.items() for count in measured(name, wanted)])
+    counted.where(fits).select(*[quoted(f"value.{name}").alias(name) for name in types]).write.mode("overwrite").parquet(target)
+    loaded, bad = loading.get, {}
+
+    reason = F.concat_ws(", ", F.when(F.col("uneven"), FIELD_COUNT), "unfit").alias("reason")
+    if loaded["aside"]:
+        counted = judged.observe(rejecting, *[F.count_if(F.array_contains("unfit", name)).alias(name) for name in types])
+        counted.where(~fits).select(*line, "unfit", reason).write.mode("overwrite").parquet(quarantine)
+        bad = rejecting.get
+    else:
+        judged.select(*line, "unfit", reason).limit(0).write.mode("overwrite").parquet(quarantine)
+    return {name: ColumnCounts(loaded[f"filled.{name}"], bad.get(name, 0), loaded.get(f"total.{name}")) for name in types}
 
 
 def load_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,20 +106,8 @@ def load_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         columns = declared[spec.spec_id]
         types = {c.column_name: spark_type(c.data_type) for c in columns}
         target, aside = table_root(out, spec.target_table), table_root(quarantine, spec.source_table)
-        load_typed(lines.where(F.col("spec_id") == spec.spec_id), types, target, aside, spec.format.strip().lower() == "csv")
-
-        def measured(name: str, wanted: T.DataType) -> Column:
-            value = quoted(name)
-            filled = F.count(F.nullif(value, F.lit("")) if isinstance(wanted, T.StringType) else value)
-            exact = value.cast("decimal(20,0)") if isinstance(wanted, T.IntegralType) else value  # sums of large keys pass 64 bits
-            total = F.sum(exact).cast("double") if isinstance(wanted, T.NumericType) else F.lit(None).cast("double")
-            return F.struct(filled.alias("n"), total.alias("total"))
-
-        schema = T.StructType([T.StructField(name, wanted) for name, wanted in types.items()])
-        found = spark.read.schema(schema).parquet(target).agg(*[measured(name, wanted) for name, wanted in types.items()]).first()
-        bad = dict(spark.read.parquet(aside).select(F.explode("unfit").alias("name")).groupBy("name").count().collect())
-        by_column = dict(zip(types, found))
-        return [(c.column_id, spec.spec_id, c.column_name, by_column[c.column_name].n, bad.get(c.column_name, 0), by_column[c.column_name].total) for c in columns]
+        counts = load_typed(lines.where(F.col("spec_id") == spec.spec_id), types, target, aside, spec.format.strip().lower() == "csv")
+        return [(c.column_id, spec.spec_id, c.column_name, *counts[c.column_name]) for c in columns]
 
     done = [row for rows in for_each([s for s in specs if s.spec_id in declared], load) for row in rows]
     return spark.createDataFrame(done, "column_id bigint, spec_id bigint, column_name string, n_loaded bigint, n_unfit bigint, total double")

@@ -99,6 +99,22 @@ def test_lines_that_do_not_fit_are_set_aside_whole(spark, tmp_path):
         assert reasons == [(1, "n, d"), *([(2, "field count")] * 2 if whole else [])]
 
 
+def test_a_typed_load_counts_while_it_writes(spark, tmp_path):
+    # Made-up lines; the last one, with a faulty number, is only in the second load. Null fields and headers are odd lines.
+    lines = [(1, ["id", "n"], ["a", "1"]), (1, ["id", "n"], ["", "2.5"]), (1, ["id", "n"], [None, " "]), (1, None, ["b"]), (1, ["id", "n"], None), (1, ["id", "n"], ["c", "x"])]
+    types = {"id": spark_type("string"), "n": spark_type("double"), "a.b": spark_type("bigint")}
+    for n, reads, unfit in ((5, 1, 0), (6, 2, 1)):
+        made = spark.sparkContext.accumulator(0)
+        seen = F.udf(lambda k: made.add(1) or k, "bigint")
+        df = spark.createDataFrame(lines[:n], "file_id bigint, columns array<string>, fields array<string>").where(seen("file_id") == 1)
+        target, aside = f"file:{tmp_path}/{n}", f"file:{tmp_path}/{n}-aside"
+        counts = load_typed(df, types, target, aside, True)
+        assert {name: tuple(c) for name, c in counts.items()} == {"id": (1, 0, None), "n": (2, unfit, 3.5), "a.b": (0, 0, None)}
+        assert made.value == reads * n  # lines are read again only to set some aside
+        assert spark.read.parquet(target).count() == 3 and spark.read.parquet(aside).count() == unfit
+        assert spark.read.parquet(aside).columns == ["file_id", "columns", "fields", "unfit", "reason"]
+
+
 def test_folders_with_several_headers_are_quarantined(spark, tmp_path):
     rows = [("t", "d1", 1, ["a", "b"]), ("t", "d1", 2, ["b", "a"]), ("t", "d2", 3, ["a", "b"]), ("t", None, 4, ["a"]), ("t", None, 5, ["A"]), ("u", "d1", 6, ["a"])]
     files = spark.createDataFrame(rows, "source_table string, folder string, file_id bigint, columns array<string>").withColumn("path", F.col("file_id").cast("string"))
