@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lakeload.functions.types import spark_type
 from lakeload.operators import targets
-from lakeload.operators.corrections import erase_values
+from lakeload.operators.corrections import _move_into_place, erase_values
 from lakeload.operators.targets import read_partitions, write_loads
 from lakeload.plans.rewritten_files import load_replacing
 from lakeload.plans.staging_reports import quarantine_conflicts
 from lakeload.plans.typed_tables import load_typed, load_typed_tables, typed
+from lakeload.sources.tables import checkpoint_root
 
 LOADS = [("20240201000000", 1), ("20240301000000", 2), ("20240401000000", 3)]
 
@@ -45,6 +48,29 @@ def test_erased_rows_leave_every_file_and_all_others_stay(spark, accounts, tmp_p
     assert erase(spark, accounts, "ac1") == [(*LOADS[0], 0, 4), (*LOADS[1], 0, 0), (*LOADS[2], 0, 0)]
 
 
+def test_rows_that_stay_are_written_once(spark, tmp_path):
+    # Made-up rows of two sources, one with an awkward name, in one target whose name looks like a pattern.
+    target, schema = f"file:{tmp_path}/t[1]", "acct_no string, delta_end_dt string, curr_batch_id bigint"
+    for source, accounts in (("a:b 10%", ["AC1", "AC2", "AC2", None]), ("b", ["AC3"])):
+        write_loads(spark.createDataFrame([(a, *LOADS[0]) for a in accounts], schema), target, source, LOADS[:1])
+    copies = glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/*kept*")
+    rows = spark.createDataFrame([], "acct_no string").schema
+    assert [tuple(r) for r in erase_values(spark, target, rows, LOADS[:1], "acct_no", spark.createDataFrame([("ac1",)], "v string")).collect()] == [(*LOADS[0], 1, 4)]
+    found = read_partitions(spark, target, rows, LOADS[:1], with_source=True).collect()
+    assert sorted((r.load_source, r.acct_no or "-") for r in found) == [("a:b 10%", "-"), ("a:b 10%", "AC2"), ("a:b 10%", "AC2"), ("b", "AC3")]
+    assert glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/*kept*") == copies
+    assert [name for name in os.listdir(tmp_path / "t[1]") if "kept" in name] == []
+
+
+def test_rows_that_stay_outlive_a_failed_move(spark, tmp_path):
+    copy = f"file:{tmp_path}/copy"
+    (tmp_path / "taken").write_text("a file where the target's folder should be")
+    spark.createDataFrame([("AC2", *LOADS[0], "s")], "acct_no string, delta_end_dt string, curr_batch_id bigint, load_source string").write.partitionBy("delta_end_dt", "curr_batch_id", "load_source").parquet(copy)
+    with pytest.raises((OSError, Py4JJavaError)):
+        _move_into_place(spark, copy, f"file:{tmp_path}/taken")
+    assert spark.read.parquet(copy).count() == 1
+
+
 def test_loads_of_earlier_runs_are_reported_and_not_changed(spark, accounts, monkeypatch):
     target, schema = accounts
     monkeypatch.setattr(targets, "_written_here", set())  # as if another process had written them
